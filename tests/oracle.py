@@ -1,0 +1,54 @@
+"""Compare Spark results with DuckDB SQL over the same parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import glob
+import math
+import os
+
+import duckdb
+
+TABLES = ["application_records", "api_responses", "landed_files", "trips"]
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for path in glob.glob(os.path.join(data_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "is_integer") and not isinstance(v, bool):
+        return round(float(v), 6)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), str(x)) for x in row)
+
+
+def rows_of_spark(df) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
+
+
+def rows_of_sql(con, sql: str) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_key)
+
+
+def assert_same(df, con, sql: str) -> None:
+    got, want = rows_of_spark(df), rows_of_sql(con, sql)
+    assert len(got) == len(want), f"row counts differ: spark {len(got)} vs sql {len(want)}"
+    diffs = [(g, w) for g, w in zip(got, want) if g != w]
+    assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:3]}"
