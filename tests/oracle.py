@@ -23,20 +23,29 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "is_integer") and not isinstance(v, bool):
-        return round(float(v), 6)
+    if hasattr(v, "is_integer") and not isinstance(v, (bool, int)):
+        return float(v)
     return v
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    return tuple((x is None, type(x).__name__,
+                  f"{x:.4g}" if isinstance(x, float) else str(x)) for x in row)
+
+
+def _same_value(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same_value(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def rows_of_spark(df) -> list[tuple]:
@@ -50,5 +59,5 @@ def rows_of_sql(con, sql: str) -> list[tuple]:
 def assert_same(df, con, sql: str) -> None:
     got, want = rows_of_spark(df), rows_of_sql(con, sql)
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs sql {len(want)}"
-    diffs = [(g, w) for g, w in zip(got, want) if g != w]
+    diffs = [(g, w) for g, w in zip(got, want) if not _same_value(g, w)]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:3]}"
