@@ -9,6 +9,7 @@ checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tierline.functions.text import email_domain
 from tierline.operators.refine import refine
-from tierline.operators.summarize import day_in_zone, summarize, top_n, utc_day, utc_month
+from tierline.operators.summarize import summarize, top_n, utc_day, utc_month
+from tierline.operators.quality import row_counts
 from tierline.plans import gold as gold_plans
 from tierline.sources.tables import TableStore, read_input
 
@@ -31,10 +33,14 @@ def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return refine(load_bronze(spark, data_dir))
 
 
-def open_store(spark: SparkSession, store_root: str | None, label: str) -> TableStore:
+def open_store(spark: SparkSession, store_root: str | None, label: str,
+               data_dir: str) -> TableStore:
+    """The store a job writes to: ``store_root`` when given, else a folder for
+    this job and input folder under the session's shared checkpoint folder."""
     if store_root:
         return TableStore(spark, store_root)
-    return TableStore.in_checkpoint_dir(spark, label)
+    source = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return TableStore.in_checkpoint_dir(spark, f"{label}/{source}")
 
 
 # --------------------------------------------------------------------------
@@ -47,18 +53,17 @@ def silver_refine(spark: SparkSession, data_dir: str, store_root: str | None = N
     Returns silver read back from the store; the bronze and silver row counts
     are logged.
     """
-    store = open_store(spark, store_root, "silver_refine")
+    store = open_store(spark, store_root, "silver_refine", data_dir)
     bronze = load_bronze(spark, data_dir)
     silver = store.write(refine(bronze), "silver", replace_schema=True)
-    counts = silver.agg(F.count(F.lit(1)).alias("n")).crossJoin(
-        bronze.agg(F.count(F.lit(1)).alias("b"))).first()
-    log.info("bronze rows: %d, silver rows: %d", counts["b"], counts["n"])
+    counts = row_counts({"bronze": bronze, "silver": silver})
+    log.info("bronze rows: %d, silver rows: %d", counts["bronze"], counts["silver"])
     return silver
 
 
 def _publish_one(spark: SparkSession, data_dir: str, store_root: str | None,
                  summary: str) -> DataFrame:
-    store = open_store(spark, store_root, f"gold_{summary}")
+    store = open_store(spark, store_root, f"gold_{summary}", data_dir)
     stored = gold_plans.publish_summary(store, load_silver(spark, data_dir), summary)
     return stored.orderBy(*gold_plans.gold_sort_order(summary))
 
@@ -94,7 +99,7 @@ def daily_application_trend(spark: SparkSession, data_dir: str,
 
 def gold_publish(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Publish all five gold tables from one silver and return them stacked."""
-    store = open_store(spark, store_root, "gold_publish")
+    store = open_store(spark, store_root, "gold_publish", data_dir)
     silver = load_silver(spark, data_dir).checkpoint(eager=True)
     return gold_plans.stack_gold(gold_plans.publish_gold(store, silver))
 
