@@ -4,13 +4,17 @@
   numerically stable population (co)variances; the 2x2 normal equations are
   solved with column expressions, so the fit itself is a one-row DataFrame.
 * ``robust_scores``: per-group median/MAD z-scores (approximate quantiles).
-* ``NaiveBayesText``: a multinomial naive Bayes text classifier whose
-  training and scoring are joins and aggregations over tokens.
+* ``text_classifier``: multinomial naive Bayes on hashed token counts
+  (Spark ML), with a model of fixed size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -69,57 +73,29 @@ def tokenize(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda t: t != "")
 
 
-class NaiveBayesText:
-    """Multinomial naive Bayes over tokens, with add-one smoothing.
+def text_classifier(label: str, tokens: str = "tokens", num_features: int = 1 << 18,
+                    smoothing: float = 1.0) -> Pipeline:
+    """Multinomial naive Bayes over hashed token counts (Spark ML).
 
-    ``fit`` keeps three small DataFrames: class priors, per-class token
-    totals, and (class, token) counts. ``predict`` joins each document's
-    tokens with the token counts; classes that share no token with a
-    document are not candidates for it, and a document with no known token
-    gets the most frequent class.
+    Token counts are hashed into ``num_features`` buckets, so the model's size
+    is fixed by that parameter and the number of labels, whatever the data
+    volume; training is one distributed aggregation.
     """
-
-    def __init__(self, label: str = "label", tokens: str = "tokens"):
-        self.label = label
-        self.tokens = tokens
-
-    def fit(self, train: DataFrame) -> "NaiveBayesText":
-        lab, tok = self.label, self.tokens
-        docs = train.where(F.col(lab).isNotNull())
-        exploded = docs.select(F.col(lab).alias("cls"), F.explode(tok).alias("token"))
-        self.token_counts = exploded.groupBy("cls", "token").agg(F.count(F.lit(1)).alias("tc")) \
-            .checkpoint(eager=True)
-        vocab = self.token_counts.select("token").distinct().count()
-        class_docs = docs.groupBy(F.col(lab).alias("cls")).agg(F.count(F.lit(1)).alias("docs"))
-        class_tokens = self.token_counts.groupBy("cls").agg(F.sum("tc").alias("total"))
-        n_docs = F.sum("docs").over(Window.partitionBy())
-        self.classes = class_docs.join(class_tokens, "cls", "left").select(
-            "cls",
-            F.log(F.col("docs") / n_docs).alias("log_prior"),
-            (-F.log(F.coalesce("total", F.lit(0)) + F.lit(vocab))).alias("log_unseen"),
-            "docs",
-        ).checkpoint(eager=True)
-        top = self.classes.orderBy(F.col("docs").desc(), F.col("cls")).first()
-        self.majority = top["cls"] if top else None
-        return self
-
-    def predict(self, docs: DataFrame, doc_id: list[str]) -> DataFrame:
-        """Add ``predicted`` and ``confidence`` (posterior share among candidates)."""
-        ids = [F.col(c) for c in doc_id]
-        per_token = docs.select(*ids, F.explode(self.tokens).alias("token"))
-        lengths = docs.select(*ids, F.size(self.tokens).alias("n_tokens"))
-        seen = per_token.join(self.token_counts, "token") \
-            .groupBy(*doc_id, "cls").agg(F.sum(F.log(F.col("tc") + 1)).alias("seen_score"))
-        scored = seen.join(self.classes, "cls").join(lengths, doc_id).select(
-            *doc_id, "cls",
-            (F.col("log_prior") + F.col("n_tokens") * F.col("log_unseen") + F.col("seen_score"))
-            .alias("score"))
-        by_doc = Window.partitionBy(*doc_id)
-        ranked = scored.withColumn("best", F.max("score").over(by_doc)) \
-            .withColumn("share", F.exp(F.col("score") - F.col("best"))) \
-            .withColumn("confidence", F.col("share") / F.sum("share").over(by_doc)) \
-            .withColumn("r", F.row_number().over(by_doc.orderBy(F.col("score").desc(), "cls"))) \
-            .where("r = 1").select(*doc_id, F.col("cls").alias("predicted"), "confidence")
-        out = docs.join(ranked, doc_id, "left")
-        return out.withColumn("predicted", F.coalesce("predicted", F.lit(self.majority))) \
-            .withColumn("confidence", F.coalesce("confidence", F.lit(0.0)))
+    return Pipeline(stages=[
+        StringIndexer(inputCol=label, outputCol="label_index", handleInvalid="skip"),
+        HashingTF(inputCol=tokens, outputCol="features", numFeatures=num_features),
+        NaiveBayes(featuresCol="features", labelCol="label_index", smoothing=smoothing,
+                   modelType="multinomial", predictionCol="prediction_index",
+                   probabilityCol="probability", rawPredictionCol="raw_prediction"),
+    ])
+
+
+def classify(model: PipelineModel, docs: DataFrame, into: str = "predicted") -> DataFrame:
+    """Add the predicted label (``into``) and its posterior ``confidence``;
+    ``docs`` need only the token column (the label indexer is not applied)."""
+    indexer, hashing, bayes = model.stages
+    scored = bayes.transform(hashing.transform(docs))
+    to_label = IndexToString(inputCol="prediction_index", outputCol=into, labels=indexer.labels)
+    return to_label.transform(scored).withColumn(
+        "confidence", F.array_max(vector_to_array(F.col("probability")))) \
+        .drop("features", "raw_prediction", "probability", "prediction_index")

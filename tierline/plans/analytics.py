@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.operators.graph import connected_components
-from tierline.operators.models import NaiveBayesText, linear_fit, robust_scores, tokenize
+from tierline.operators.models import classify, linear_fit, robust_scores, text_classifier, tokenize
 from tierline.operators.summarize import top_n
 from tierline.plans.applications import load_silver
 from tierline.plans.gold import with_application_date
@@ -174,15 +174,16 @@ def service_domain_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn service domain from application name and use case, and fill it in
     where silver has none.
 
-    Returns every silver key with its observed ``service_domain``, the
-    ``predicted_service_domain`` (rows without a domain only), its
-    ``confidence``, and ``filled_service_domain`` (observed, else predicted).
+    A naive Bayes model is trained on silver rows that have a domain. Returns
+    every silver key with its observed ``service_domain``, the
+    ``predicted_service_domain`` and its ``confidence`` (rows without a
+    domain only), and ``filled_service_domain`` (observed, else predicted).
     """
     docs = _documents(load_silver(spark, data_dir)).checkpoint(eager=True)
-    model = NaiveBayesText(label="service_domain").fit(docs)
-    unknown = docs.where(F.col("service_domain").isNull())
-    predicted = model.predict(unknown.select("doc_id", "tokens"), ["doc_id"]) \
-        .select("doc_id", F.col("predicted").alias("predicted_service_domain"), "confidence")
+    model = text_classifier("service_domain").fit(docs.where(F.col("service_domain").isNotNull()))
+    unknown = docs.where(F.col("service_domain").isNull()).select("doc_id", "tokens")
+    predicted = classify(model, unknown, into="predicted_service_domain") \
+        .select("doc_id", "predicted_service_domain", "confidence")
     out = docs.join(predicted, "doc_id", "left")
     return out.select(*KEY, "service_domain", "predicted_service_domain", "confidence",
                       F.coalesce("service_domain", "predicted_service_domain")
