@@ -1,11 +1,11 @@
 """Bronze-to-silver refinement: parse, flatten, trim, type, deduplicate.
 
 Each step is a ``DataFrame -> DataFrame`` function so jobs chain them with
-``df.transform``. The expensive parts are one JSON parse per document and one
-shuffle on the application key; the survivor pick runs as a ``row_number``
-window, which Spark pre-limits to one row per key on the map side
-(``WindowGroupLimit``), so a key that repeats millions of times ships only one
-row per input partition.
+``df.transform``. The expensive parts are the JSON parsing and one shuffle on
+the application key; the survivor pick runs as a ``row_number`` window,
+which Spark pre-limits to one row per key on the map side
+(``WindowGroupLimit``), so a key that repeats millions of times ships only
+one row per input partition.
 """
 
 from __future__ import annotations
@@ -38,8 +38,6 @@ def parse_records(bronze: DataFrame, strict: bool = False) -> DataFrame:
 
     The raw record fields stay available as ``_raw_<field>`` columns.
     """
-    org = parse_json_object(F.col("org"), ORG_SCHEMA)
-    app = parse_json_object(F.col("application_details"), APPLICATION_SCHEMA)
     created = parse_iso_timestamp(F.col("created_on"))
     updated = parse_iso_timestamp(F.col("updated_on"))
     if strict:
@@ -47,25 +45,35 @@ def parse_records(bronze: DataFrame, strict: bool = False) -> DataFrame:
         updated = strict_timestamp(F.col("updated_on"), updated)
 
     extra = [c for c in ("batch_id",) if c in bronze.columns]
+    raw = [F.col(f).alias(RAW + f) for f in RECORD_FIELDS]
+    # Each document is parsed once into a struct column; the fields are read
+    # from it in the next projection (Spark keeps the two projections apart
+    # because the struct is used many times), so a row costs one JSON parse
+    # per document rather than one per field.
+    docs = bronze.select(
+        *raw, *[F.col(c) for c in extra], F.col("_ingestion_timestamp"),
+        parse_json_object(F.col("org"), ORG_SCHEMA).alias("_org"),
+        parse_json_object(F.col("application_details"), APPLICATION_SCHEMA).alias("_app"),
+        created.alias("_created"), updated.alias("_updated"))
+
     fields: dict[str, Column] = {
-        "api_key_name": F.col("api_key_name"),
-        "email": F.col("email"),
+        "api_key_name": F.col(RAW + "api_key_name"),
+        "email": F.col(RAW + "email"),
     }
-    fields.update({f: app[f] for f in APPLICATION_FIELDS})
-    fields.update({f: org[f] for f in ORG_FIELDS})
+    fields.update({f: F.col("_app")[f] for f in APPLICATION_FIELDS})
+    fields.update({f: F.col("_org")[f] for f in ORG_FIELDS})
     fields.update({
-        "created_on": created,
-        "updated_on": updated,
-        "hackathon_details": F.col("hackathon_details"),
-        "parikshan_application": F.col("parikshan_application"),
-        "plugin_details": F.col("plugin_details"),
+        "created_on": F.col("_created"),
+        "updated_on": F.col("_updated"),
+        "hackathon_details": F.col(RAW + "hackathon_details"),
+        "parikshan_application": F.col(RAW + "parikshan_application"),
+        "plugin_details": F.col(RAW + "plugin_details"),
         "_ingestion_timestamp": F.col("_ingestion_timestamp"),
     })
     for name in TRIMMED:
         fields[name] = trim_spaces(fields[name])
-    raw = [F.col(f).alias(RAW + f) for f in RECORD_FIELDS]
-    return bronze.select(*[fields[c].alias(c) for c in SILVER_COLUMNS],
-                         *[F.col(c) for c in extra], *raw)
+    return docs.select(*[fields[c].alias(c) for c in SILVER_COLUMNS],
+                       *[F.col(c) for c in extra], *[F.col(RAW + f) for f in RECORD_FIELDS])
 
 
 def survivor_order() -> list[Column]:
@@ -91,8 +99,37 @@ def keep_survivors(parsed: DataFrame, keys: list[str] | None = None) -> DataFram
 
 def refine(bronze: DataFrame, strict: bool = False) -> DataFrame:
     """Silver rows: one typed, cleaned row per (api_key_name, email,
-    application_name), in the 24 silver columns."""
-    return keep_survivors(parse_records(bronze, strict)).select(*SILVER_COLUMNS)
+    application_name), in the 24 silver columns.
+
+    Only what the key and the survivor rule need is computed before the
+    shuffle (the trimmed key, the two timestamps, the raw text); the
+    organization document is parsed after deduplication, for survivors only,
+    which keeps both the shuffled rows and the parsing work small.
+    """
+    created = parse_iso_timestamp(F.col("created_on"))
+    updated = parse_iso_timestamp(F.col("updated_on"))
+    if strict:
+        created = strict_timestamp(F.col("created_on"), created)
+        updated = strict_timestamp(F.col("updated_on"), updated)
+    app = parse_json_object(F.col("application_details"), APPLICATION_SCHEMA)
+    keyed = bronze.select(
+        *[F.col(f).alias(RAW + f) for f in RECORD_FIELDS], F.col("_ingestion_timestamp"),
+        app.alias("_app"), created.alias("created_on"), updated.alias("updated_on"))
+    keyed = keyed.select(
+        "*",
+        trim_spaces(F.col(RAW + "api_key_name")).alias("api_key_name"),
+        trim_spaces(F.col(RAW + "email")).alias("email"),
+        trim_spaces(F.col("_app.application_name")).alias("application_name"))
+    survivors = keep_survivors(keyed)
+    org = survivors.select("*", parse_json_object(F.col(RAW + "org"), ORG_SCHEMA).alias("_org"))
+    fields: dict[str, Column] = {k: F.col(k) for k in KEY}
+    fields.update({f: F.col("_app")[f] for f in APPLICATION_FIELDS if f != "application_name"})
+    fields.update({f: F.col("_org")[f] for f in ORG_FIELDS})
+    fields["org_name"] = trim_spaces(fields["org_name"])
+    fields.update({c: F.col(c) for c in ("created_on", "updated_on", "_ingestion_timestamp")})
+    fields.update({f: F.col(RAW + f) for f in
+                   ("hackathon_details", "parikshan_application", "plugin_details")})
+    return org.select(*[fields[c].alias(c) for c in SILVER_COLUMNS])
 
 
 def application_key(bronze: DataFrame) -> DataFrame:
