@@ -20,13 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame,
+                         seed_kind: str | None = None) -> DataFrame:
     """Label every node with the smallest seed label of its component.
 
     ``nodes``: columns ``kind``, ``value``, ``seed`` (the node's own label, or
     null when the node should not supply a label).
     ``edges``: columns ``src_kind``, ``src_value``, ``dst_kind``, ``dst_value``;
     direction is ignored.
+    ``seed_kind``: when every seed is the value of a node of this kind, each
+    round also jumps to the label of the node a label names (pointer
+    jumping), so long chains converge in far fewer rounds.
 
     Returns ``kind``, ``value``, ``label``.
     """
@@ -42,7 +46,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .where(F.col("label").isNotNull()) \
             .select(F.col("dst_kind").alias("kind"), F.col("dst_value").alias("value"), "label")
         updated = labels.unionByName(reached).groupBy("kind", "value") \
-            .agg(F.min("label").alias("label")).checkpoint(eager=True)
+            .agg(F.min("label").alias("label"))
+        if seed_kind is not None:
+            named = updated.where(F.col("kind") == seed_kind).select(
+                F.col("value").alias("via"), F.col("label").alias("jump"))
+            updated = updated.join(named, updated.label == named.via, "left").select(
+                "kind", "value", F.least("label", "jump").alias("label"))
+        updated = updated.checkpoint(eager=True)
         old = labels.select("kind", "value", F.col("label").alias("old"))
         changed = updated.join(old, ["kind", "value"]) \
             .where(~F.col("label").eqNullSafe(F.col("old"))).limit(1).count()

@@ -98,7 +98,7 @@ def org_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     ).distinct().withColumn("src_kind", F.lit("name"))
     attrs = links.select(F.col("dst_kind").alias("kind"), F.col("dst_value").alias("value"),
                          F.lit(None).cast("string").alias("seed"))
-    labels = connected_components(names.unionByName(attrs), links)
+    labels = connected_components(names.unionByName(attrs), links, seed_kind="name")
     named = labels.where(F.col("kind") == "name").select(
         F.col("value").alias("org_name"), F.col("label").alias("cluster_id"))
     sizes = named.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
@@ -118,7 +118,7 @@ def user_org_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("org").alias("dst_kind"), F.col("org_name").alias("dst_value")).distinct()
     orgs = links.select(F.col("dst_kind").alias("kind"), F.col("dst_value").alias("value"),
                         F.lit(None).cast("string").alias("seed"))
-    labels = connected_components(users.unionByName(orgs), links)
+    labels = connected_components(users.unionByName(orgs), links, seed_kind="user")
     sizes = labels.groupBy("label").agg(
         F.count(F.when(F.col("kind") == "user", 1)).alias("users"),
         F.count(F.when(F.col("kind") == "org", 1)).alias("organizations"))

@@ -3,6 +3,8 @@ channel and daily trend, plus their publication to a table store."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,8 +79,15 @@ def publish_summary(store: TableStore, silver: DataFrame, summary: str) -> DataF
 
 
 def publish_gold(store: TableStore, silver: DataFrame) -> dict[str, DataFrame]:
-    """Overwrite all five gold tables; returns them read back from the store."""
-    return {name: publish_summary(store, silver, name) for name in ROLLUPS}
+    """Overwrite all five gold tables; returns them read back from the store.
+
+    The five writes are independent Spark jobs submitted from parallel
+    threads, so the cluster runs them side by side. Each table is replaced
+    on its own, so a failure leaves the others published.
+    """
+    with ThreadPoolExecutor(max_workers=len(ROLLUPS)) as pool:
+        futures = {name: pool.submit(publish_summary, store, silver, name) for name in ROLLUPS}
+        return {name: future.result() for name, future in futures.items()}
 
 
 def stack_gold(gold: dict[str, DataFrame]) -> DataFrame:

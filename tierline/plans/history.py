@@ -147,34 +147,51 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str, store_root: str
 # type 2 history
 
 
-def _history_order() -> list[Column]:
-    """Per key: loads in time order; within a load, the survivor comes last."""
-    within = [F.col("updated_on").asc_nulls_first(), F.col("created_on").asc_nulls_first(),
-              F.col("_ingestion_timestamp").asc_nulls_first()] + \
+def _within_load_order() -> list[Column]:
+    """Within one load, the reverse of the survivor order: the survivor is last."""
+    return [F.col("updated_on").asc_nulls_first(), F.col("created_on").asc_nulls_first(),
+            F.col("_ingestion_timestamp").asc_nulls_first()] + \
         [F.col(RAW + f).desc_nulls_last() for f in RECORD_FIELDS]
-    return [F.col("_ingestion_timestamp").asc()] + within
 
 
 def versions(parsed: DataFrame) -> DataFrame:
     """Type 2 versions of the tracked attributes per application key.
 
-    Exact repeats of a row within one load are collapsed first (a map-side
-    aggregation), so a key repeated in every load contributes one row per
-    load and distinct version, not one per copy, to its window.
+    Rows are ordered by load, and within a load by the reverse survivor
+    order; a version starts wherever the tracked attributes change. The work
+    is split so that no window holds all rows of a busy key:
+
+    1. exact repeats within a load are collapsed (a map-side aggregation);
+    2. changes inside a load are found per (key, load), which also yields
+       each load's first and last attributes;
+    3. changes between loads compare a load's first attributes with the
+       previous load's last ones, per key over one row per load;
+    4. each version ends where the key's next version starts.
     """
-    cols = KEY + TRACKED + ["created_on", "updated_on", "_ingestion_timestamp"] + \
-        [RAW + f for f in RECORD_FIELDS]
+    load = "_ingestion_timestamp"
+    cols = KEY + TRACKED + ["created_on", "updated_on", load] + [RAW + f for f in RECORD_FIELDS]
     rows = parsed.select(*cols).dropDuplicates(cols)
-    per_key = Window.partitionBy(*KEY).orderBy(*_history_order())
-    tracked = F.struct(*[F.col(c) for c in TRACKED])
-    previous = F.lag(tracked).over(per_key)
-    starts = rows.withColumn("first", F.row_number().over(per_key) == 1) \
-        .withColumn("changed", F.col("first") | ~previous.eqNullSafe(tracked)) \
-        .where("changed")
-    by_key = Window.partitionBy(*KEY).orderBy(*_history_order())
+    attrs = F.struct(*[F.col(c) for c in TRACKED])
+    in_load = Window.partitionBy(*KEY, load).orderBy(*_within_load_order())
+    whole_load = in_load.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = rows.select(
+        *KEY, load, attrs.alias("attrs"),
+        F.row_number().over(in_load).alias("pos"),
+        F.lag(attrs).over(in_load).alias("prev"),
+        F.last(attrs).over(whole_load).alias("load_last"))
+    inside = ranked.where((F.col("pos") > 1) & ~F.col("prev").eqNullSafe(F.col("attrs"))) \
+        .select(*KEY, load, "pos", "attrs")
+    by_load = Window.partitionBy(*KEY).orderBy(load)
+    firsts = ranked.where("pos = 1").select(
+        *KEY, load, "pos", "attrs", F.lag("load_last").over(by_load).alias("prev"))
+    across = firsts.where(F.col("prev").isNull() | ~F.col("prev").eqNullSafe(F.col("attrs"))) \
+        .select(*KEY, load, "pos", "attrs")
+    starts = inside.unionByName(across)
+    next_start = Window.partitionBy(*KEY).orderBy(load, "pos")
     return starts.select(
-        *KEY, *TRACKED, F.col("_ingestion_timestamp").alias("valid_from"),
-        F.lead("_ingestion_timestamp").over(by_key).alias("valid_to"),
+        *KEY, *[F.col("attrs")[c].alias(c) for c in TRACKED],
+        F.col(load).alias("valid_from"),
+        F.lead(load).over(next_start).alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 

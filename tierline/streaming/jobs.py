@@ -105,13 +105,19 @@ def streaming_fare_by_zip(spark: SparkSession, data_dir: str, trigger_once: bool
 
 
 def streaming_hourly_trips(spark: SparkSession, data_dir: str, trigger_once: bool = True,
-                           allowed_lateness: str = "21 days") -> DataFrame:
-    """Trips and fares per one-hour pickup window by event time. Window state
-    is kept for ``allowed_lateness`` behind the latest pickup seen, so rows
-    arriving up to 20 days late still count; changed windows are upserted."""
+                           allowed_lateness: str | None = None) -> DataFrame:
+    """Trips and fares per one-hour pickup window by event time; the changed
+    windows of each micro-batch are upserted into the stored table.
+
+    The state holds one small row per hour ever seen (under 9,000 a year),
+    so by default it is never evicted and any late row -- 20 days late or a
+    clock-reset pickup years back -- still counts. ``allowed_lateness``
+    (e.g. "21 days") sets a watermark that evicts older windows instead.
+    """
     job = StreamJob(spark, "hourly_trips", data_dir)
-    trips = read_stream(spark, data_dir, "trips") \
-        .withWatermark("tpep_pickup_datetime", allowed_lateness)
+    trips = read_stream(spark, data_dir, "trips")
+    if allowed_lateness:
+        trips = trips.withWatermark("tpep_pickup_datetime", allowed_lateness)
     hourly = trips.groupBy(F.window("tpep_pickup_datetime", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("total_fare")) \
         .select(F.col("w.start").alias("window_start"), "trips", "total_fare")
