@@ -50,3 +50,18 @@ def test_kept_schema_refuses_new_columns(spark, tmp_store):
     assert store.read("t").count() == 1
     store.write(spark.createDataFrame([(5,)], "a int"), "t", replace_schema=False)
     assert [tuple(r) for r in store.read("t").collect()] == [(5, None)]
+
+
+def test_trips_preview_cli(spark, tmp_path, sf0001):
+    import shutil
+
+    from tierline import cli
+    with pytest.raises(SystemExit):
+        cli.parser().parse_args(["trips-preview", "--catalog", "c"])
+    schema_dir = tmp_path / "lake" / "samples"
+    schema_dir.mkdir(parents=True)
+    shutil.copy(f"{sf0001}/trips.parquet", schema_dir / "trips.parquet")
+    shown = cli.main(["trips-preview", "--catalog", str(tmp_path / "lake"), "--schema", "samples"],
+                     spark=spark).collect()
+    every = {tuple(r) for r in spark.read.parquet(f"{sf0001}/trips.parquet").collect()}
+    assert len(shown) == 5 and all(tuple(r) in every for r in shown)

@@ -7,6 +7,8 @@ several tables are taken in one Spark job (a union of one-row aggregates).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField,
@@ -14,6 +16,8 @@ from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, S
 
 from tierline.sources.tables import TableStore
 
+log = logging.getLogger(__name__)
+
 REPORT_SCHEMA = StructType([
     StructField("step", IntegerType(), False),
     StructField("check_name", StringType(), False),
@@ -98,6 +102,8 @@ def validation_report(store: TableStore, bronze: str, silver: str,
 def enforce(report: DataFrame) -> DataFrame:
     """Raise ``ValidationError`` naming every failed check; else return the report."""
     rows = report.collect()
+    for row in rows:
+        log.log(logging.INFO if row["passed"] else logging.ERROR, "check %s", row.asDict())
     failed = [r for r in rows if not r["passed"]]
     if failed:
         described = [r.asDict() for r in failed]

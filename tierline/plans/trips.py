@@ -75,7 +75,8 @@ def trip_tables_refresh(spark: SparkSession, data_dir: str, store_root: str | No
 
 
 def trips_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """Any ``n`` trips; the limit is pushed into the scan."""
+    """Any ``n`` trips; the limit is pushed into the scan. The command-line
+    form (``tierline.cli trips-preview``) takes a catalog and a schema."""
     return load_trips(spark, data_dir).select(*TRIP_COLUMNS).limit(n)
 
 
