@@ -52,3 +52,51 @@ def test_silver_rows_on_odd_tables(spark, data_root):
 def test_silver_refine_stores_silver(spark, sf001, con, tmp_store):
     stored = applications.silver_refine(spark, sf001, store_root=tmp_store)
     assert_same(stored, con, applications_sql.SILVER_REFINE_SQL)
+
+
+MORE = {
+    "email_domain_summary": ("applications", "applications_sql"),
+    "channel_share_by_month": ("applications", "applications_sql"),
+    "new_users_by_day": ("applications", "applications_sql"),
+    "rolling_7day_trend": ("applications", "applications_sql"),
+    "user_cohort_retention": ("applications", "applications_sql"),
+    "org_top_domain": ("applications", "applications_sql"),
+    "org_attribute_conflicts": ("applications", "applications_sql"),
+    "gold_publish": ("applications", "applications_sql"),
+    "layer_row_counts": ("validation", "applications_sql"),
+    "bronze_silver_reconcile": ("validation", "applications_sql"),
+    "gold_consistency_check": ("validation", "applications_sql"),
+    "silver_as_of_batch": ("history", "applications_sql"),
+    "silver_incremental_merge": ("history", "applications_sql"),
+    "duplicate_key_report": ("audits", "applications_sql"),
+    "ingestion_batch_stats": ("audits", "applications_sql"),
+    "late_record_report": ("audits", "applications_sql"),
+    "timestamp_parse_audit": ("audits", "applications_sql"),
+    "quarantine_bad_records": ("audits", "applications_sql"),
+    "near_duplicate_keys": ("audits", "applications_sql"),
+    "column_null_profile": ("audits", "applications_sql"),
+    "response_batch_guard": ("bronze", "bronze_sql"),
+    "bronze_schema_drift": ("bronze", "bronze_sql"),
+    "streaming_silver_upsert": ("jobs", "applications_sql"),
+    "streaming_daily_trend": ("jobs", "applications_sql"),
+    "streaming_late_record_monitor": ("jobs", "applications_sql"),
+    "streaming_fare_by_zip": ("jobs", "trips_sql"),
+    "streaming_trip_dedup": ("jobs", "trips_sql"),
+    "streaming_hourly_trips": ("jobs", "trips_sql"),
+}
+
+
+@pytest.mark.parametrize("name", sorted(MORE))
+def test_more_queries(spark, sf001, con, tmp_path, name):
+    import importlib
+    module_name, sql_module = MORE[name]
+    package = "tierline.streaming" if module_name == "jobs" else "tierline.plans"
+    fn = getattr(importlib.import_module(f"{package}.{module_name}"), name)
+    sql = getattr(importlib.import_module(f"tierline.plans.{sql_module}"), name.upper() + "_SQL")
+    kwargs = {"store_root": str(tmp_path / "store")} if "store_root" in fn.__code__.co_varnames else {}
+    old = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(str(tmp_path / "ckpt"))
+    try:
+        assert_same(fn(spark, sf001, **kwargs), con, sql)
+    finally:
+        spark.sparkContext.setCheckpointDir(old)

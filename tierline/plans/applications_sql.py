@@ -67,7 +67,7 @@ FROM (
 )
 """
 
-SILVER_COLUMNS_SQL = (
+_SILVER_COLUMN_LIST = (
     "api_key_name, email, application_name, service_domain, usage_channel, use_case, "
     "org_type, org_name, org_website, org_address, pincode, state, city, industry_type, "
     "is_startup, is_dpiit_certified, is_interested_in_api_integration, gst, created_on, "
@@ -76,7 +76,7 @@ SILVER_COLUMNS_SQL = (
 
 # Silver rows: one survivor per cleaned application key.
 SILVER_ROWS_SQL = f"""
-SELECT {SILVER_COLUMNS_SQL} FROM (
+SELECT {_SILVER_COLUMN_LIST} FROM (
   SELECT *, row_number() OVER (
     PARTITION BY api_key_name, email, application_name
     ORDER BY updated_on DESC NULLS LAST, created_on DESC NULLS LAST,
@@ -88,6 +88,7 @@ SELECT {SILVER_COLUMNS_SQL} FROM (
 
 
 def _with_silver(body: str) -> str:
+    """Prefix ``body`` with the silver CTE; a body starting with ',' adds CTEs."""
     return f"WITH silver AS ({SILVER_ROWS_SQL})\n{body}"
 
 
@@ -180,3 +181,206 @@ SELECT service_domain, count(*) AS updated_rows,
 FROM silver WHERE created_on IS NOT NULL AND updated_on IS NOT NULL GROUP BY service_domain""")
 
 SILVER_REFINE_SQL = SILVER_ROWS_SQL
+
+# --------------------------------------------------------------------------
+# trends and breakdowns
+
+EMAIL_DOMAIN_SUMMARY_SQL = _with_silver("""
+SELECT CASE WHEN email LIKE '%@%' THEN lower(regexp_extract(email, '@([^@]*)$', 1)) END
+         AS email_domain,
+       count(*) AS applications, count(DISTINCT email) AS unique_users,
+       count(DISTINCT org_name) AS organizations
+FROM silver GROUP BY 1""")
+
+CHANNEL_SHARE_BY_MONTH_SQL = _with_silver("""
+SELECT month, usage_channel, applications,
+       applications / sum(applications) OVER (PARTITION BY month) AS share
+FROM (SELECT strftime(created_on, '%Y-%m') AS month, usage_channel, count(*) AS applications
+      FROM silver WHERE created_on IS NOT NULL GROUP BY 1, 2)""")
+
+NEW_USERS_BY_DAY_SQL = _with_silver("""
+SELECT first_day, new_users,
+       sum(new_users) OVER (ORDER BY first_day ROWS UNBOUNDED PRECEDING) AS cumulative_users
+FROM (SELECT first_day, count(*) AS new_users FROM (
+        SELECT email, min(CAST(created_on AS DATE)) AS first_day FROM silver
+        WHERE email IS NOT NULL AND created_on IS NOT NULL GROUP BY email)
+      GROUP BY first_day)""")
+
+ROLLING_7DAY_TREND_SQL = _with_silver("""
+, dated AS (SELECT CAST(created_on AS DATE) AS day, email FROM silver WHERE created_on IS NOT NULL)
+, days AS (SELECT day, count(*) AS applications_day FROM dated GROUP BY day)
+SELECT d.day, d.applications_day, count(*) AS applications_7d,
+       count(DISTINCT x.email) AS unique_users_7d
+FROM days d JOIN dated x ON x.day BETWEEN d.day - INTERVAL 6 DAY AND d.day
+GROUP BY d.day, d.applications_day""")
+
+USER_COHORT_RETENTION_SQL = _with_silver("""
+, active AS (SELECT DISTINCT email, date_trunc('month', created_on) AS month FROM silver
+             WHERE email IS NOT NULL AND created_on IS NOT NULL)
+, cohorts AS (SELECT email, min(month) AS cohort FROM active GROUP BY email)
+, sizes AS (SELECT cohort, count(*) AS cohort_size FROM cohorts GROUP BY cohort)
+SELECT strftime(c.cohort, '%Y-%m') AS cohort_month,
+       CAST(datediff('month', c.cohort, a.month) AS INTEGER) AS month_offset,
+       count(*) AS active_users, s.cohort_size
+FROM active a JOIN cohorts c USING (email) JOIN sizes s USING (cohort)
+GROUP BY c.cohort, a.month, s.cohort_size""")
+
+ORG_TOP_DOMAIN_SQL = _with_silver("""
+, pairs AS (SELECT org_name, service_domain, count(*) AS n FROM silver
+            WHERE org_name IS NOT NULL GROUP BY 1, 2)
+, best AS (SELECT org_name, service_domain, n, row_number() OVER (
+             PARTITION BY org_name ORDER BY n DESC, service_domain) AS r
+           FROM pairs WHERE service_domain IS NOT NULL)
+SELECT p.org_name, p.org_rows, b.service_domain AS top_service_domain,
+       coalesce(b.n, 0) AS domain_rows
+FROM (SELECT org_name, sum(n) AS org_rows FROM pairs GROUP BY org_name) p
+LEFT JOIN best b ON b.org_name = p.org_name AND b.r = 1""")
+
+ORG_ATTRIBUTE_CONFLICTS_SQL = _with_silver("""
+SELECT org_name, states, gsts, rows FROM (
+  SELECT org_name,
+         coalesce(list_sort(list(DISTINCT state) FILTER (WHERE state IS NOT NULL)), []) AS states,
+         coalesce(list_sort(list(DISTINCT gst) FILTER (WHERE gst IS NOT NULL)), []) AS gsts,
+         count(*) AS rows
+  FROM silver WHERE org_name IS NOT NULL AND org_name <> '' GROUP BY org_name)
+WHERE len(states) > 1 OR len(gsts) > 1""")
+
+# --------------------------------------------------------------------------
+# gold publication and layer checks
+
+GOLD_PUBLISH_SQL = _with_silver("""
+SELECT 'service_domain' AS summary, service_domain AS group_value, count(*) AS total_applications,
+       count(DISTINCT email) AS unique_users, count(DISTINCT org_name) AS extra_measure
+FROM silver GROUP BY service_domain
+UNION ALL
+SELECT 'state', state, count(*), count(DISTINCT email), count(DISTINCT org_name)
+FROM silver GROUP BY state
+UNION ALL
+SELECT 'organization', org_name, count(*), count(DISTINCT email), count(DISTINCT service_domain)
+FROM silver GROUP BY org_name
+UNION ALL
+SELECT 'usage_channel', usage_channel, count(*), count(DISTINCT email), NULL
+FROM silver GROUP BY usage_channel
+UNION ALL
+SELECT 'daily_trend', strftime(created_on, '%Y-%m-%d'), count(*), count(DISTINCT email), NULL
+FROM silver WHERE created_on IS NOT NULL GROUP BY 2""")
+
+LAYER_ROW_COUNTS_SQL = _with_silver("""
+SELECT 'bronze' AS table_name, count(*) AS row_count FROM application_records
+UNION ALL SELECT 'silver', count(*) FROM silver
+UNION ALL SELECT 'gold_service_domain', count(DISTINCT service_domain)
+  + max(CASE WHEN service_domain IS NULL THEN 1 ELSE 0 END) FROM silver
+UNION ALL SELECT 'gold_state', count(DISTINCT state)
+  + max(CASE WHEN state IS NULL THEN 1 ELSE 0 END) FROM silver
+UNION ALL SELECT 'gold_organization', count(DISTINCT org_name)
+  + max(CASE WHEN org_name IS NULL THEN 1 ELSE 0 END) FROM silver
+UNION ALL SELECT 'gold_usage_channel', count(DISTINCT usage_channel)
+  + max(CASE WHEN usage_channel IS NULL THEN 1 ELSE 0 END) FROM silver
+UNION ALL SELECT 'gold_daily_trend', count(DISTINCT CAST(created_on AS DATE)) FROM silver""")
+
+BRONZE_SILVER_RECONCILE_SQL = _with_silver("""
+SELECT b AS bronze_count, s AS silver_count, b - s AS removed, b - s >= 0 AS passed
+FROM (SELECT (SELECT count(*) FROM application_records) AS b, (SELECT count(*) FROM silver) AS s)""")
+
+GOLD_CONSISTENCY_CHECK_SQL = _with_silver("""
+SELECT summary, observed_total, expected_total, observed_total = expected_total AS passed FROM (
+  SELECT 'service_domain' AS summary, count(*) AS observed_total,
+         count(*) AS expected_total FROM silver
+  UNION ALL SELECT 'state', count(*), count(*) FROM silver
+  UNION ALL SELECT 'organization', count(*), count(*) FROM silver
+  UNION ALL SELECT 'usage_channel', count(*), count(*) FROM silver
+  UNION ALL SELECT 'daily_trend', count(created_on), count(created_on) FROM silver)""")
+
+# --------------------------------------------------------------------------
+# silver rebuilt over time or from streams: the same rows as silver
+
+SILVER_AS_OF_BATCH_SQL = SILVER_ROWS_SQL
+SILVER_INCREMENTAL_MERGE_SQL = SILVER_ROWS_SQL
+STREAMING_SILVER_UPSERT_SQL = SILVER_ROWS_SQL
+STREAMING_DAILY_TREND_SQL = DAILY_APPLICATION_TREND_SQL
+
+# --------------------------------------------------------------------------
+# bronze audits
+
+_KEYED_BRONZE = f"""
+SELECT *, trim(api_key_name, ' ') AS k_api, trim(email, ' ') AS k_email,
+       trim({_text_field('a', 'application_name')}, ' ') AS k_app
+FROM (SELECT *, {_object_or_null('application_details')} AS a FROM application_records)"""
+
+DUPLICATE_KEY_REPORT_SQL = f"""
+SELECT k_api AS api_key_name, k_email AS email, k_app AS application_name,
+       count(*) AS bronze_rows,
+       count(DISTINCT row({', '.join(_RAW)})) AS distinct_versions,
+       count(DISTINCT batch_id) AS batches
+FROM ({_KEYED_BRONZE}) GROUP BY k_api, k_email, k_app HAVING count(*) >= 2"""
+
+INGESTION_BATCH_STATS_SQL = f"""
+WITH keyed AS ({_KEYED_BRONZE}),
+first_seen AS (SELECT min(batch_id) AS batch_id FROM keyed GROUP BY k_api, k_email, k_app),
+new_keys AS (SELECT batch_id, count(*) AS new_keys FROM first_seen GROUP BY batch_id)
+SELECT b.batch_id, b.loaded_at, b.rows, b.distinct_keys, coalesce(n.new_keys, 0) AS new_keys
+FROM (SELECT batch_id, timezone('UTC', max(_ingestion_timestamp)) AS loaded_at, count(*) AS rows,
+             count(DISTINCT row(k_api, k_email, k_app)) AS distinct_keys
+      FROM keyed GROUP BY batch_id) b
+LEFT JOIN new_keys n USING (batch_id)"""
+
+LATE_RECORD_REPORT_SQL = f"""
+SELECT batch_id, count(*) AS rows,
+       count(*) FILTER (WHERE lateness > 7 * 86400000000) AS late_rows,
+       max(lateness) / 3600000000.0 AS max_lateness_hours
+FROM (SELECT batch_id, epoch_us(timezone('UTC', _ingestion_timestamp))
+             - epoch_us({_iso_timestamp('created_on')}) AS lateness
+      FROM application_records)
+GROUP BY batch_id"""
+
+STREAMING_LATE_RECORD_MONITOR_SQL = LATE_RECORD_REPORT_SQL
+
+TIMESTAMP_PARSE_AUDIT_SQL = f"""
+SELECT raw_text, {_iso_timestamp('raw_text')} AS parsed,
+       {_iso_timestamp('raw_text')} IS NOT NULL AS parsed_ok, count(*) AS occurrences
+FROM (SELECT created_on AS raw_text FROM application_records
+      UNION ALL SELECT updated_on FROM application_records)
+WHERE raw_text IS NOT NULL GROUP BY raw_text"""
+
+
+def _is_object(col: str) -> str:
+    return f"CASE WHEN json_valid({col}) THEN json_type({col}) = 'OBJECT' ELSE false END"
+
+
+QUARANTINE_BAD_RECORDS_SQL = f"""
+SELECT api_key_name, email, org, application_details, created_on, updated_on, batch_id, reasons
+FROM (SELECT *, list_filter([
+        CASE WHEN NOT {_is_object('application_details')} THEN 'bad_application' END,
+        CASE WHEN {_iso_timestamp('created_on')} IS NULL THEN 'bad_created_on' END,
+        CASE WHEN NOT {_is_object('org')} THEN 'bad_org' END,
+        CASE WHEN coalesce(trim(email, ' '), '') = '' THEN 'missing_email' END],
+        lambda x: x IS NOT NULL) AS reasons
+      FROM application_records)
+WHERE len(reasons) > 0"""
+
+# Unicode White_Space as an RE2 class.
+_WS = r"[\t\n\x{0B}\f\r \x{85}\p{Z}]"
+
+NEAR_DUPLICATE_KEYS_SQL = f"""
+SELECT norm_api_key_name, norm_email, norm_application_name,
+       count(DISTINCT row(k_api, k_email, k_app)) AS silver_keys, count(*) AS bronze_rows
+FROM (SELECT *,
+        lower(regexp_replace(k_api, '^{_WS}+|{_WS}+$', '', 'g')) AS norm_api_key_name,
+        lower(regexp_replace(k_email, '^{_WS}+|{_WS}+$', '', 'g')) AS norm_email,
+        lower(regexp_replace(k_app, '^{_WS}+|{_WS}+$', '', 'g')) AS norm_application_name
+      FROM ({_KEYED_BRONZE}))
+GROUP BY 1, 2, 3 HAVING count(DISTINCT row(k_api, k_email, k_app)) >= 2"""
+
+_NOT_TEXT = ["is_startup", "is_dpiit_certified", "is_interested_in_api_integration",
+             "created_on", "updated_on", "_ingestion_timestamp"]
+
+COLUMN_NULL_PROFILE_SQL = _with_silver(f"""
+, as_text AS (SELECT {', '.join(f'CAST({c} AS VARCHAR) AS {c}' for c in _SILVER_COLUMN_LIST.split(', '))}
+              FROM silver)
+, long AS (SELECT column_name, value FROM as_text UNPIVOT INCLUDE NULLS
+              (value FOR column_name IN ({_SILVER_COLUMN_LIST})))
+SELECT column_name, count(*) AS row_count, count(*) - count(value) AS null_count,
+       count(DISTINCT value) AS distinct_count,
+       CASE WHEN column_name IN ({', '.join(repr(c) for c in _NOT_TEXT)}) THEN NULL
+            ELSE count(*) FILTER (WHERE regexp_full_match(value, ' *')) END AS blank_count
+FROM long GROUP BY column_name""")
