@@ -83,6 +83,12 @@ MORE = {
     "streaming_fare_by_zip": ("jobs", "trips_sql"),
     "streaming_trip_dedup": ("jobs", "trips_sql"),
     "streaming_hourly_trips": ("jobs", "trips_sql"),
+    "parse_org_fields": ("audits", "applications_sql"),
+    "parse_application_fields": ("audits", "applications_sql"),
+    "bronze_latest_batch_overwrite": ("bronze", "applications_sql"),
+    "layer_validation_report": ("validation", "applications_sql"),
+    "gold_snapshot_diff": ("history", "applications_sql"),
+    "silver_change_history": ("history", "applications_sql"),
 }
 
 

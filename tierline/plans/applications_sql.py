@@ -384,3 +384,93 @@ SELECT column_name, count(*) AS row_count, count(*) - count(value) AS null_count
        CASE WHEN column_name IN ({', '.join(repr(c) for c in _NOT_TEXT)}) THEN NULL
             ELSE count(*) FILTER (WHERE regexp_full_match(value, ' *')) END AS blank_count
 FROM long GROUP BY column_name""")
+
+# --------------------------------------------------------------------------
+# documents, latest batch, validation report, history
+
+
+def _silver_up_to(batch_filter: str) -> str:
+    """Silver rows of the bronze rows that pass ``batch_filter``."""
+    return SILVER_ROWS_SQL.replace("FROM application_records\n)",
+                                   f"FROM application_records WHERE {batch_filter}\n)")
+
+
+PARSE_ORG_FIELDS_SQL = f"""
+SELECT org, {', '.join(
+    f"{_flag_field('o', f)} AS {f}" if f in _ORG_FLAGS else f"{_text_field('o', f)} AS {f}"
+    for f in ["org_type", "org_name", "org_website", "org_address", "pincode", "state", "city",
+              "industry_type", "is_startup", "is_dpiit_certified",
+              "is_interested_in_api_integration", "gst"])}
+FROM (SELECT org, {_object_or_null('org')} AS o
+      FROM (SELECT DISTINCT org FROM application_records WHERE org IS NOT NULL))"""
+
+PARSE_APPLICATION_FIELDS_SQL = f"""
+SELECT application_details, {', '.join(f"{_text_field('a', f)} AS {f}" for f in _APP_TEXT)}
+FROM (SELECT application_details, {_object_or_null('application_details')} AS a
+      FROM (SELECT DISTINCT application_details FROM application_records
+            WHERE application_details IS NOT NULL))"""
+
+BRONZE_LATEST_BATCH_OVERWRITE_SQL = """
+SELECT api_key_name, email, org, application_details, created_on, updated_on, hackathon_details,
+       parikshan_application, plugin_details, batch_id,
+       timezone('UTC', _ingestion_timestamp) AS _ingestion_timestamp
+FROM application_records WHERE batch_id = (SELECT max(batch_id) FROM application_records)"""
+
+LAYER_VALIDATION_REPORT_SQL = _with_silver("""
+, counts AS (
+  SELECT 'bronze' AS t, count(*) AS n FROM application_records
+  UNION ALL SELECT 'silver', count(*) FROM silver
+  UNION ALL SELECT 'gold_service_domain', count(*) FROM (SELECT service_domain FROM silver GROUP BY 1)
+  UNION ALL SELECT 'gold_state', count(*) FROM (SELECT state FROM silver GROUP BY 1)
+  UNION ALL SELECT 'gold_organization', count(*) FROM (SELECT org_name FROM silver GROUP BY 1)
+  UNION ALL SELECT 'gold_usage_channel', count(*) FROM (SELECT usage_channel FROM silver GROUP BY 1)
+  UNION ALL SELECT 'gold_daily_trend', count(*) FROM (
+    SELECT CAST(created_on AS DATE) FROM silver WHERE created_on IS NOT NULL GROUP BY 1))
+, tables AS (SELECT * FROM (VALUES (1, 'bronze'), (2, 'silver'), (3, 'gold_service_domain'),
+             (4, 'gold_state'), (5, 'gold_organization'), (6, 'gold_usage_channel'),
+             (7, 'gold_daily_trend')) v(i, t))
+SELECT CAST(CASE WHEN i <= 2 THEN 2 * i - 1 + k ELSE 2 * i + k END AS INTEGER) AS step,
+       CASE k WHEN 0 THEN 'exists' ELSE 'non_empty' END AS check_name, t AS table_name,
+       CASE k WHEN 0 THEN 1 ELSE n END AS observed,
+       CASE k WHEN 0 THEN true ELSE n > 0 END AS passed
+FROM tables JOIN counts USING (t), (VALUES (0), (1)) w(k)
+UNION ALL
+SELECT 5, 'silver_not_larger', 'silver', b.n - s.n, b.n - s.n >= 0
+FROM counts b, counts s WHERE b.t = 'bronze' AND s.t = 'silver'""")
+
+GOLD_SNAPSHOT_DIFF_SQL = f"""
+WITH batches AS (SELECT DISTINCT batch_id FROM application_records ORDER BY batch_id DESC LIMIT 2),
+before AS (SELECT service_domain, count(*) AS n, count(DISTINCT email) AS u
+           FROM ({_silver_up_to("batch_id <= (SELECT min(batch_id) FROM batches)")})
+           GROUP BY service_domain),
+after AS (SELECT service_domain, count(*) AS n, count(DISTINCT email) AS u
+          FROM ({_silver_up_to("batch_id <= (SELECT max(batch_id) FROM batches)")})
+          GROUP BY service_domain)
+SELECT coalesce(b.service_domain, a.service_domain) AS service_domain,
+       coalesce(b.n, 0) AS total_before, coalesce(a.n, 0) AS total_after,
+       coalesce(b.u, 0) AS users_before, coalesce(a.u, 0) AS users_after,
+       coalesce(a.n, 0) - coalesce(b.n, 0) AS delta
+FROM before b FULL OUTER JOIN after a ON b.service_domain IS NOT DISTINCT FROM a.service_domain"""
+
+SILVER_CHANGE_HISTORY_SQL = f"""
+WITH parsed AS ({PARSED_RECORDS_SQL}),
+ordered AS (
+  SELECT api_key_name, email, application_name, service_domain, usage_channel, org_name, state,
+         _ingestion_timestamp,
+         lag(row(service_domain, usage_channel, org_name, state)) OVER w AS prev,
+         row_number() OVER w AS rn
+  FROM parsed
+  WINDOW w AS (PARTITION BY api_key_name, email, application_name
+               ORDER BY _ingestion_timestamp, updated_on ASC NULLS FIRST,
+                        created_on ASC NULLS FIRST,
+                        {', '.join(f'r_{c} DESC NULLS LAST' for c in _RAW)})),
+starts AS (
+  SELECT * FROM ordered
+  WHERE rn = 1 OR prev IS DISTINCT FROM row(service_domain, usage_channel, org_name, state))
+SELECT api_key_name, email, application_name, service_domain, usage_channel, org_name, state,
+       _ingestion_timestamp AS valid_from,
+       lead(_ingestion_timestamp) OVER (PARTITION BY api_key_name, email, application_name
+                                        ORDER BY rn) AS valid_to,
+       lead(_ingestion_timestamp) OVER (PARTITION BY api_key_name, email, application_name
+                                        ORDER BY rn) IS NULL AS is_current
+FROM starts"""
