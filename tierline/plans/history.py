@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierline.operators.refine import RAW, keep_survivors, parse_records, refine, survivor_order
+from tierline.operators.refine import RAW, keep_survivors, parse_records, refine
 from tierline.plans.applications import load_bronze, open_store
 from tierline.plans.gold import service_domain_rollup
 from tierline.schemas import KEY, RECORD_FIELDS, SILVER_COLUMNS
@@ -246,8 +246,3 @@ def silver_change_history(spark: SparkSession, data_dir: str,
         marker = parsed.agg(F.max("_ingestion_timestamp").alias("loaded_to"))
         store.append(marker, "history_progress")
     return store.read(table)
-
-
-__all__ = ["as_of", "gold_snapshot_diff", "merge_batches", "merge_history", "merge_into_state",
-           "silver_as_of_batch", "silver_change_history", "silver_incremental_merge",
-           "snapshot_diff", "survivor_order", "versions"]

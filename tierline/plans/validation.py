@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.operators.quality import (enforce, reconcile, row_count_report, row_counts,
-                                        validation_report)
+from tierline.operators.quality import enforce, reconcile, row_count_report, validation_report
 from tierline.operators.refine import refine
 from tierline.plans import gold as gold_plans
 from tierline.plans.applications import load_bronze, open_store
@@ -75,7 +74,3 @@ def layer_validation_report(spark: SparkSession, data_dir: str,
                            "layer_validation_report", data_dir)
     report = validation_report(store, "bronze", "silver", GOLD_TABLE_NAMES)
     return enforce(report)
-
-
-__all__ = ["bronze_silver_reconcile", "gold_consistency_check", "layer_row_counts",
-           "layer_validation_report", "publish_layers", "row_counts"]
