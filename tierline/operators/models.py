@@ -31,15 +31,16 @@ def linear_fit(df: DataFrame, y: str, x1: str, x2: str) -> DataFrame:
         F.var_pop(x1).alias("a"), F.covar_pop(x1, x2).alias("b"), F.var_pop(x2).alias("d"),
         F.covar_pop(x1, y).alias("e"), F.covar_pop(x2, y).alias("f"), F.var_pop(y).alias("vy"),
     )
+    # Collinear features (det 0) or a constant target leave the fit null.
     det = F.col("a") * F.col("d") - F.col("b") * F.col("b")
-    b1 = (F.col("e") * F.col("d") - F.col("b") * F.col("f")) / det
-    b2 = (F.col("a") * F.col("f") - F.col("b") * F.col("e")) / det
+    b1 = F.try_divide(F.col("e") * F.col("d") - F.col("b") * F.col("f"), det)
+    b2 = F.try_divide(F.col("a") * F.col("f") - F.col("b") * F.col("e"), det)
     fitted = stats.select("*", b1.alias("b1"), b2.alias("b2"))
     return fitted.select(
         "rows",
         (F.col("my") - F.col("b1") * F.col("m1") - F.col("b2") * F.col("m2")).alias("intercept"),
         "b1", "b2",
-        ((F.col("b1") * F.col("e") + F.col("b2") * F.col("f")) / F.col("vy")).alias("r2"),
+        F.try_divide(F.col("b1") * F.col("e") + F.col("b2") * F.col("f"), F.col("vy")).alias("r2"),
     )
 
 
