@@ -10,12 +10,13 @@ one row per input partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.json_text import parse_json_object
 from tierline.functions.text import trim_spaces
 from tierline.functions.timestamps import parse_iso_timestamp, strict_timestamp
+from tierline.operators.frames import dedup
 from tierline.schemas import (APPLICATION_FIELDS, APPLICATION_SCHEMA, KEY,
                               ORG_FIELDS, ORG_SCHEMA, RECORD_FIELDS,
                               SILVER_COLUMNS)
@@ -91,10 +92,7 @@ def survivor_order() -> list[Column]:
 
 def keep_survivors(parsed: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Keep one row per key (nulls equal), the first in ``survivor_order``."""
-    keys = keys or KEY
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*survivor_order()))
-    return parsed.withColumn("_survivor_rank", rank).where("_survivor_rank = 1") \
-        .drop("_survivor_rank")
+    return dedup(parsed, keys or KEY, order_by=survivor_order())
 
 
 def refine(bronze: DataFrame, strict: bool = False) -> DataFrame:

@@ -8,7 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.operators.summarize import day_in_zone, summarize
+from tierline.operators.frames import drop_nulls, with_day
+from tierline.operators.summarize import summarize
 from tierline.schemas import GOLD_TABLES
 from tierline.sources.tables import TableStore
 
@@ -38,9 +39,7 @@ def usage_channel_rollup(silver: DataFrame) -> DataFrame:
 
 def with_application_date(silver: DataFrame, zone: str = "UTC") -> DataFrame:
     """Rows with a creation time, plus ``application_date`` ('yyyy-MM-dd' in ``zone``)."""
-    day = day_in_zone(F.col("created_on"), zone)
-    return silver.where(F.col("created_on").isNotNull()) \
-        .withColumn("application_date", F.date_format(day, "yyyy-MM-dd"))
+    return with_day(drop_nulls(silver, ["created_on"]), "created_on", "application_date", zone)
 
 
 def daily_trend_rollup(silver: DataFrame, zone: str = "UTC") -> DataFrame:

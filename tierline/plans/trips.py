@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tierline.operators.frames import preview, sum_by
 from tierline.operators.summarize import top_n, utc_day
 from tierline.schemas import TRIP_COLUMNS
 from tierline.sources.tables import TableStore, read_input
@@ -40,7 +41,7 @@ def usable_duration() -> Column:
 
 def fare_totals(trips: DataFrame) -> DataFrame:
     """Sum of non-null fares per pickup zone (null when all are null)."""
-    return trips.groupBy("pickup_zip").agg(F.sum("fare_amount").alias("total_fare"))
+    return sum_by(trips, "pickup_zip", "fare_amount", "total_fare")
 
 
 def quality_reasons(trips: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def trip_tables_refresh(spark: SparkSession, data_dir: str, store_root: str | No
 def trips_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Any ``n`` trips; the limit is pushed into the scan. The command-line
     form (``tierline.cli trips-preview``) takes a catalog and a schema."""
-    return load_trips(spark, data_dir).select(*TRIP_COLUMNS).limit(n)
+    return preview(load_trips(spark, data_dir).select(*TRIP_COLUMNS), n)
 
 
 def trip_quality_quarantine(spark: SparkSession, data_dir: str,

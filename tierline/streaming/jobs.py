@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tierline.operators.frames import stamp_ingestion
 from tierline.operators.refine import parse_records
 from tierline.plans.gold import daily_trend_rollup
 from tierline.plans.history import merge_into_state, read_silver_state
@@ -204,7 +205,7 @@ def streaming_bronze_ingest(spark: SparkSession, data_dir: str, trigger_once: bo
     store = job.store
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        records = response_records(batch).withColumn("_ingestion_timestamp", F.current_timestamp())
+        records = stamp_ingestion(response_records(batch))
         _write_epoch(store, "bronze", records, batch_id)
         refused = classify_responses(batch).where(~F.col("accepted"))
         _write_epoch(store, "refused_responses", refused, batch_id)
