@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierline.session import materialize
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame,
                          seed_kind: str | None = None) -> DataFrame:
@@ -34,12 +36,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame,
 
     Returns ``kind``, ``value``, ``label``.
     """
-    both = edges.select("src_kind", "src_value", "dst_kind", "dst_value").unionByName(
+    both = materialize(edges.select("src_kind", "src_value", "dst_kind", "dst_value").unionByName(
         edges.select(F.col("dst_kind").alias("src_kind"), F.col("dst_value").alias("src_value"),
                      F.col("src_kind").alias("dst_kind"), F.col("src_value").alias("dst_value"))
-    ).distinct().checkpoint(eager=True)
-    labels = nodes.select("kind", "value", F.col("seed").alias("label")) \
-        .groupBy("kind", "value").agg(F.min("label").alias("label")).checkpoint(eager=True)
+    ).distinct())
+    labels = materialize(nodes.select("kind", "value", F.col("seed").alias("label"))
+                         .groupBy("kind", "value").agg(F.min("label").alias("label")))
 
     while True:
         reached = both.join(labels, (both.src_kind == labels.kind) & (both.src_value == labels.value)) \
@@ -52,7 +54,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame,
                 F.col("value").alias("via"), F.col("label").alias("jump"))
             updated = updated.join(named, updated.label == named.via, "left").select(
                 "kind", "value", F.least("label", "jump").alias("label"))
-        updated = updated.checkpoint(eager=True)
+        updated = materialize(updated)
         old = labels.select("kind", "value", F.col("label").alias("old"))
         changed = updated.join(old, ["kind", "value"]) \
             .where(~F.col("label").eqNullSafe(F.col("old"))).limit(1).count()

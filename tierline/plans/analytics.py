@@ -12,6 +12,7 @@ from tierline.plans.applications import load_silver
 from tierline.plans.gold import with_application_date
 from tierline.plans.trips import duration_minutes, load_trips, usable_duration
 from tierline.schemas import KEY, TRIP_COLUMNS
+from tierline.session import materialize
 
 # Relative standard deviation of the HyperLogLog++ distinct counts.
 DISTINCT_RSD = 0.01
@@ -85,8 +86,8 @@ def org_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     name -- 'web' value); its connected components are the clusters, named by
     their smallest org name.
     """
-    silver = load_silver(spark, data_dir).where(_named("org_name")) \
-        .select("org_name", "gst", "org_website").checkpoint(eager=True)
+    silver = materialize(load_silver(spark, data_dir).where(_named("org_name"))
+                         .select("org_name", "gst", "org_website"))
     names = silver.select(F.lit("name").alias("kind"), F.col("org_name").alias("value"),
                           F.col("org_name").alias("seed")).distinct()
     links = silver.where(_named("gst")).select(
@@ -109,8 +110,8 @@ def user_org_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected groups of users (emails) and organizations they registered
     applications for; each user row carries its group's smallest email and
     the group's user and organization counts."""
-    silver = load_silver(spark, data_dir).where(F.col("email").isNotNull()) \
-        .select("email", "org_name").checkpoint(eager=True)
+    silver = materialize(load_silver(spark, data_dir).where(F.col("email").isNotNull())
+                         .select("email", "org_name"))
     users = silver.select(F.lit("user").alias("kind"), F.col("email").alias("value"),
                           F.col("email").alias("seed")).distinct()
     links = silver.where(_named("org_name")).select(
@@ -179,7 +180,7 @@ def service_domain_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     ``predicted_service_domain`` and its ``confidence`` (rows without a
     domain only), and ``filled_service_domain`` (observed, else predicted).
     """
-    docs = _documents(load_silver(spark, data_dir)).checkpoint(eager=True)
+    docs = materialize(_documents(load_silver(spark, data_dir)))
     model = text_classifier("service_domain").fit(docs.where(F.col("service_domain").isNotNull()))
     unknown = docs.where(F.col("service_domain").isNull()).select("doc_id", "tokens")
     predicted = classify(model, unknown, into="predicted_service_domain") \

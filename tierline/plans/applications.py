@@ -20,6 +20,7 @@ from tierline.operators.refine import refine
 from tierline.operators.summarize import summarize, top_n, utc_day, utc_month
 from tierline.operators.quality import row_counts
 from tierline.plans import gold as gold_plans
+from tierline.session import materialize
 from tierline.sources.tables import TableStore, read_input
 
 log = logging.getLogger(__name__)
@@ -100,7 +101,7 @@ def daily_application_trend(spark: SparkSession, data_dir: str,
 def gold_publish(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Publish all five gold tables from one silver and return them stacked."""
     store = open_store(spark, store_root, "gold_publish", data_dir)
-    silver = load_silver(spark, data_dir).checkpoint(eager=True)
+    silver = materialize(load_silver(spark, data_dir))
     return gold_plans.stack_gold(gold_plans.publish_gold(store, silver))
 
 

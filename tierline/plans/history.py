@@ -19,6 +19,7 @@ from tierline.operators.refine import RAW, keep_survivors, parse_records, refine
 from tierline.plans.applications import load_bronze, open_store
 from tierline.plans.gold import service_domain_rollup
 from tierline.schemas import KEY, RECORD_FIELDS, SILVER_COLUMNS
+from tierline.session import materialize
 from tierline.sources.tables import TableStore
 
 STATE_TABLE = "silver_state"
@@ -97,7 +98,7 @@ def merge_into_state(store: TableStore, parsed: DataFrame, buckets: int = DEFAUL
     if store.exists(STATE_TABLE):
         stored = store.read(STATE_TABLE).where(F.col("key_bucket").isin(touched))
         merged = stored.select(*incoming.columns).unionByName(incoming)
-    survivors = keep_survivors(merged).checkpoint(eager=True)
+    survivors = materialize(keep_survivors(merged))
     survivors.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("key_bucket").format(store.fmt).save(store.path(STATE_TABLE))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tierline.operators.frames import preview, sum_by
 from tierline.operators.summarize import top_n, utc_day
 from tierline.schemas import TRIP_COLUMNS
+from tierline.session import materialize
 from tierline.sources.tables import TableStore, read_input
 
 MICROS_PER_MINUTE = 60_000_000.0
@@ -87,8 +88,7 @@ def trip_quality_quarantine(spark: SparkSession, data_dir: str,
     go to the clean trips table. Returns the quarantined rows."""
     store = TableStore(spark, store_root) if store_root else \
         TableStore.in_checkpoint_dir(spark, "trip_quality_quarantine")
-    checked = quality_reasons(load_trips(spark, data_dir).select(*TRIP_COLUMNS)) \
-        .checkpoint(eager=True)
+    checked = materialize(quality_reasons(load_trips(spark, data_dir).select(*TRIP_COLUMNS)))
     store.write(checked.where(F.size("reasons") == 0).drop("reasons"), "trips_clean")
     return store.write(checked.where(F.size("reasons") > 0), "trips_quarantine")
 

@@ -10,6 +10,7 @@ from tierline.operators.refine import refine
 from tierline.plans import gold as gold_plans
 from tierline.plans.applications import load_bronze, open_store
 from tierline.schemas import GOLD_TABLES
+from tierline.session import materialize
 from tierline.sources.tables import TableStore
 
 GOLD_TABLE_NAMES = [table for table, _, _ in GOLD_TABLES.values()]
@@ -17,7 +18,7 @@ GOLD_TABLE_NAMES = [table for table, _, _ in GOLD_TABLES.values()]
 
 def _layers(spark: SparkSession, data_dir: str):
     bronze = load_bronze(spark, data_dir)
-    silver = refine(bronze).checkpoint(eager=True)
+    silver = materialize(refine(bronze))
     return bronze, silver, gold_plans.build_gold(silver)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Defaults for local runs; on a cluster the deployment's own settings win
 # because ``getOrCreate`` returns the already configured session.
@@ -70,3 +70,14 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` now and keep it in the shared checkpoint folder.
+
+    The returned DataFrame reads the stored rows, so its lineage is cut: a
+    lost executor or a later action does not recompute the plan. The
+    checkpoint folder is set up from the session first when needed.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierline.session import checkpoint_dir
+from tierline.session import checkpoint_dir, materialize
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -106,7 +106,7 @@ class TableStore:
         """
         if not replace_schema and self.exists(name):
             df = align_to_schema(df, self.read(name).schema)
-        staged = df.checkpoint(eager=True)
+        staged = materialize(df)
         if sort_by:
             staged = staged.orderBy(*sort_by)
         staged.write.mode("overwrite").format(self.fmt).save(self.path(name))
