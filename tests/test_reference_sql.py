@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.oracle import assert_same, duck
+from tests.duckdb_compare import assert_same, duck
 from tierline.plans import applications, applications_sql, trips, trips_sql
 
 APPLICATION_QUERIES = [

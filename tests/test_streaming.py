@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.oracle import rows_of_spark
+from tests.duckdb_compare import rows_of_spark
 from tierline.plans import applications as A
 from tierline.plans import audits, bronze, trips
 from tierline.schemas import RECORD_FIELDS, TRIP_COLUMNS
