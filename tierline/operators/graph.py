@@ -47,17 +47,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame,
         reached = both.join(labels, (both.src_kind == labels.kind) & (both.src_value == labels.value)) \
             .where(F.col("label").isNotNull()) \
             .select(F.col("dst_kind").alias("kind"), F.col("dst_value").alias("value"), "label")
-        updated = labels.unionByName(reached).groupBy("kind", "value") \
-            .agg(F.min("label").alias("label"))
+        # Each node's previous label rides along, so the change test below is
+        # a scan of the stored round, not another join.
+        updated = labels.withColumn("old", F.col("label")).unionByName(
+            reached.withColumn("old", F.lit(None).cast("string"))) \
+            .groupBy("kind", "value").agg(F.min("label").alias("label"), F.max("old").alias("old"))
         if seed_kind is not None:
             named = updated.where(F.col("kind") == seed_kind).select(
                 F.col("value").alias("via"), F.col("label").alias("jump"))
             updated = updated.join(named, updated.label == named.via, "left").select(
-                "kind", "value", F.least("label", "jump").alias("label"))
+                "kind", "value", F.least("label", "jump").alias("label"), "old")
         updated = materialize(updated)
-        old = labels.select("kind", "value", F.col("label").alias("old"))
-        changed = updated.join(old, ["kind", "value"]) \
-            .where(~F.col("label").eqNullSafe(F.col("old"))).limit(1).count()
-        labels = updated
+        changed = updated.where(~F.col("label").eqNullSafe(F.col("old"))).limit(1).count()
+        labels = updated.drop("old")
         if changed == 0:
             return labels

@@ -74,13 +74,14 @@ def tokenize(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda t: t != "")
 
 
-def text_classifier(label: str, tokens: str = "tokens", num_features: int = 1 << 18,
+def text_classifier(label: str, tokens: str = "tokens", num_features: int = 1 << 16,
                     smoothing: float = 1.0) -> Pipeline:
     """Multinomial naive Bayes over hashed token counts (Spark ML).
 
-    Token counts are hashed into ``num_features`` buckets, so the model's size
-    is fixed by that parameter and the number of labels, whatever the data
-    volume; training is one distributed aggregation.
+    Token counts are hashed into ``num_features`` buckets, so the model --
+    which Spark ships to every task that scores -- holds labels x
+    ``num_features`` weights (about 0.5 MB per label by default), whatever
+    the data volume; training is one distributed aggregation.
     """
     return Pipeline(stages=[
         StringIndexer(inputCol=label, outputCol="label_index", handleInvalid="skip"),
