@@ -26,11 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tierline.functions.timestamps import parse_iso_timestamp
 from tierline.operators.frames import stamp_ingestion
 from tierline.operators.refine import parse_records
 from tierline.plans.gold import daily_trend_rollup
 from tierline.plans.history import merge_into_state, read_silver_state
-from tierline.functions.timestamps import parse_iso_timestamp
 from tierline.schemas import TRIP_COLUMNS
 from tierline.session import checkpoint_dir
 from tierline.sources.responses import classify_responses, response_records
@@ -59,7 +59,8 @@ def read_stream(spark: SparkSession, data_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" in path and not path.startswith("file:") or os.path.isdir(local):
+    remote = "://" in path and not path.startswith("file:")
+    if remote or os.path.isdir(local):
         return reader.parquet(path)
     folder, file_name = path.rsplit("/", 1)
     return reader.option("pathGlobFilter", file_name).parquet(folder)
