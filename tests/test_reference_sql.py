@@ -26,18 +26,27 @@ def con(sf001):
     return duck(sf001)
 
 
+@pytest.fixture(scope="module")
+def odd_con(data_root):
+    return duck(f"{data_root}/odd")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", APPLICATION_QUERIES)
-def test_application_query(spark, sf001, con, tmp_store, name):
+def test_application_query(spark, data_root, con, odd_con, tmp_store, name, folder):
     fn = getattr(applications, name)
     kwargs = {"store_root": tmp_store} if "store_root" in fn.__code__.co_varnames else {}
-    assert_same(fn(spark, sf001, **kwargs), con, getattr(applications_sql, name.upper() + "_SQL"))
+    assert_same(fn(spark, f"{data_root}/{folder}", **kwargs), con if folder == "sf0.01" else odd_con,
+                getattr(applications_sql, name.upper() + "_SQL"))
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", TRIP_QUERIES)
-def test_trip_query(spark, sf001, con, tmp_store, name):
+def test_trip_query(spark, data_root, con, odd_con, tmp_store, name, folder):
     fn = getattr(trips, name)
     kwargs = {"store_root": tmp_store} if "store_root" in fn.__code__.co_varnames else {}
-    assert_same(fn(spark, sf001, **kwargs), con, getattr(trips_sql, name.upper() + "_SQL"))
+    assert_same(fn(spark, f"{data_root}/{folder}", **kwargs), con if folder == "sf0.01" else odd_con,
+                getattr(trips_sql, name.upper() + "_SQL"))
 
 
 def test_silver_rows(spark, sf001, con):
