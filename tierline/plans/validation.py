@@ -11,7 +11,7 @@ from tierline.plans import gold as gold_plans
 from tierline.plans.applications import load_bronze, open_store
 from tierline.schemas import GOLD_TABLES
 from tierline.session import materialize
-from tierline.sources.tables import TableStore
+from tierline.sources.tables import TableStore, input_path
 
 GOLD_TABLE_NAMES = [table for table, _, _ in GOLD_TABLES.values()]
 
@@ -57,12 +57,14 @@ def gold_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
         rows, "summary string, observed_total bigint, expected_total bigint, passed boolean")
 
 
-def publish_layers(spark: SparkSession, bronze: DataFrame, store_root: str | None,
-                   label: str, data_dir: str) -> TableStore:
-    """Write bronze as given, then silver and the five gold tables, to a store."""
+def publish_layers(spark: SparkSession, data_dir: str, store_root: str | None,
+                   label: str) -> TableStore:
+    """Refine the input bronze table into silver and publish the five gold
+    tables. Bronze is the input itself, attached to the store by path rather
+    than copied."""
     store = open_store(spark, store_root, label, data_dir)
-    stored_bronze = store.write(bronze, "bronze", replace_schema=False)
-    silver = store.write(refine(stored_bronze), "silver", replace_schema=True)
+    store.attach("bronze", input_path(data_dir, "application_records"))
+    silver = store.write(refine(store.read("bronze")), "silver", replace_schema=True)
     gold_plans.publish_gold(store, silver)
     return store
 
@@ -71,7 +73,6 @@ def layer_validation_report(spark: SparkSession, data_dir: str,
                             store_root: str | None = None) -> DataFrame:
     """Publish bronze, silver and gold, then report the fifteen layer checks;
     fails after reporting when any check fails."""
-    store = publish_layers(spark, load_bronze(spark, data_dir), store_root,
-                           "layer_validation_report", data_dir)
+    store = publish_layers(spark, data_dir, store_root, "layer_validation_report")
     report = validation_report(store, "bronze", "silver", GOLD_TABLE_NAMES)
     return enforce(report)

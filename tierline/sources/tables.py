@@ -78,14 +78,21 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self.attached: dict[str, str] = {}
 
     @classmethod
     def in_checkpoint_dir(cls, spark: SparkSession, label: str) -> "TableStore":
         """A store under the session's shared checkpoint folder."""
         return cls(spark, f"{checkpoint_dir(spark).rstrip('/')}/tables/{label}")
 
+    def attach(self, name: str, path: str) -> "TableStore":
+        """Make an existing parquet table (e.g. the landed input) readable under
+        ``name`` without copying it; attached tables are never written."""
+        self.attached[name] = path
+        return self
+
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        return self.attached.get(name, f"{self.root}/{name}")
 
     def exists(self, name: str) -> bool:
         try:
@@ -104,6 +111,8 @@ class TableStore:
         With ``replace_schema=False`` an existing table keeps its schema (see
         ``align_to_schema``). ``sort_by`` stores the rows in that order.
         """
+        if name in self.attached:
+            raise ValueError(f"table {name} is attached read-only from {self.attached[name]}")
         if not replace_schema and self.exists(name):
             df = align_to_schema(df, self.read(name).schema)
         staged = materialize(df)
