@@ -105,10 +105,10 @@ def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(is_text, F.col("blanks")).cast("bigint").alias("blank_count"))
 
 
-def late_record_report(spark: SparkSession, data_dir: str, threshold_days: float = 7) -> DataFrame:
-    """Per load batch: rows, rows landed more than ``threshold_days`` after
-    creation, and the greatest lateness in hours."""
-    bronze = load_bronze(spark, data_dir)
+def lateness_by_batch(bronze: DataFrame, threshold_days: float = 7) -> DataFrame:
+    """Per load batch of ``bronze`` (batch or stream): rows, rows landed more
+    than ``threshold_days`` after their parsed creation time, and the greatest
+    lateness in hours (null when no row has a creation time)."""
     lateness = (F.unix_micros("_ingestion_timestamp")
                 - F.unix_micros(parse_iso_timestamp(F.col("created_on"))))
     limit = F.lit(int(threshold_days * 86_400_000_000))
@@ -118,6 +118,12 @@ def late_record_report(spark: SparkSession, data_dir: str, threshold_days: float
         (F.max("lateness") / F.lit(3_600_000_000.0)).alias("max_lateness_hours"))
 
 
+def late_record_report(spark: SparkSession, data_dir: str, threshold_days: float = 7) -> DataFrame:
+    """Per load batch: rows, rows landed more than ``threshold_days`` after
+    creation, and the greatest lateness in hours."""
+    return lateness_by_batch(load_bronze(spark, data_dir), threshold_days)
+
+
 def ingestion_batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load batch: load time, rows, distinct keys, and keys first seen in it.
 

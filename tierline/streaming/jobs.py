@@ -26,11 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierline.functions.timestamps import parse_iso_timestamp
 from tierline.operators.frames import stamp_ingestion
 from tierline.operators.refine import parse_records
+from tierline.plans.audits import lateness_by_batch
 from tierline.plans.gold import daily_trend_rollup
 from tierline.plans.history import merge_into_state, read_silver_state
+from tierline.plans.trips import fare_totals
 from tierline.schemas import TRIP_COLUMNS
 from tierline.session import checkpoint_dir
 from tierline.sources.responses import classify_responses, response_records
@@ -99,8 +100,7 @@ def streaming_fare_by_zip(spark: SparkSession, data_dir: str, trigger_once: bool
     """Running total fare per pickup zone; the stored table is replaced with
     the full result after each micro-batch."""
     job = StreamJob(spark, "fare_by_zip", data_dir)
-    totals = read_stream(spark, data_dir, "trips").groupBy("pickup_zip") \
-        .agg(F.sum("fare_amount").alias("total_fare"))
+    totals = fare_totals(read_stream(spark, data_dir, "trips"))
     _run(totals.writeStream.outputMode("complete")
          .foreachBatch(_replace_table(job.store, "fare_by_zip")), job, trigger_once)
     return job.store.read("fare_by_zip")
@@ -158,14 +158,8 @@ def streaming_late_record_monitor(spark: SparkSession, data_dir: str, trigger_on
     """Per load batch: rows, rows landed more than ``threshold_days`` after
     creation, and the greatest lateness in hours, kept current."""
     job = StreamJob(spark, "late_records", data_dir)
-    bronze = read_stream(spark, data_dir, "application_records")
-    lateness = (F.unix_micros("_ingestion_timestamp")
-                - F.unix_micros(parse_iso_timestamp(F.col("created_on"))))
-    limit = F.lit(int(threshold_days * 86_400_000_000))
-    report = bronze.withColumn("lateness", lateness).groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("lateness") > limit).alias("late_rows"),
-        (F.max("lateness") / F.lit(3_600_000_000.0)).alias("max_lateness_hours"))
+    report = lateness_by_batch(read_stream(spark, data_dir, "application_records"),
+                               threshold_days)
     _run(report.writeStream.outputMode("complete")
          .foreachBatch(_replace_table(job.store, "late_records")), job, trigger_once)
     return job.store.read("late_records")
