@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -64,3 +65,41 @@ def test_generated_timestamp_texts(spark, batch):
         if want is not None and not dt.datetime(1, 1, 1) < want < dt.datetime(9999, 12, 31):
             continue
         assert r.p == want, r.t
+
+
+# Made-up organization documents with every kind of value in every field.
+scalars = st.one_of(
+    st.none(), st.booleans(), st.integers(-10**6, 10**12),
+    st.text(alphabet="abc XYZ 09-ऀक", max_size=8),
+    st.sampled_from([1.5, 0.25, -3.75, 100.5]))
+values = st.one_of(scalars, st.lists(scalars, max_size=3),
+                   st.dictionaries(st.sampled_from(["x", "y"]), scalars, max_size=2))
+FIELDS = ["org_type", "org_name", "pincode", "state", "is_startup", "gst", "Org_Name", "extra"]
+documents = st.one_of(
+    st.dictionaries(st.sampled_from(FIELDS), values, max_size=6).map(json.dumps),
+    st.lists(st.dictionaries(st.sampled_from(FIELDS), scalars, max_size=2), max_size=2)
+    .map(json.dumps),
+    st.sampled_from(["", "N/A", "null", '"text"', '{"org_name": "cut', "42"]),
+)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(documents, min_size=10, max_size=30))
+def test_generated_org_documents(spark, docs):
+    from tierline.functions.json_text import parse_json_object
+    from tierline.schemas import ORG_FLAGS, ORG_SCHEMA
+    rows = spark.createDataFrame([(d,) for d in docs], "d string") \
+        .select("d", parse_json_object(F.col("d"), ORG_SCHEMA).alias("o")).collect()
+    for r in rows:
+        doc = brute.json_object(r.d)
+        for field in ("org_type", "org_name", "pincode", "state", "gst", "is_startup"):
+            got = None if r.o is None else r.o[field]
+            if field in ORG_FLAGS:
+                want = doc.get(field) if doc is not None else None
+                assert got == (want if isinstance(want, bool) else None), (r.d, field)
+            else:
+                want = brute.text_field(doc, field)
+                if isinstance(got, str) and isinstance(want, str) and want.startswith(("[", "{")):
+                    assert json.loads(got) == json.loads(want), (r.d, field)
+                else:
+                    assert got == want, (r.d, field)
