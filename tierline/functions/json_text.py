@@ -42,8 +42,13 @@ def json_kind(text: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one valid JSON object."""
-    return F.coalesce(json_kind(text) == "object", F.lit(False))
+    """True when the text reads as a JSON object.
+
+    Uses the same JSON reader as ``parse_json_object`` (a repeated key keeps
+    its last value), so a document counts as an object exactly when its
+    fields can be read.
+    """
+    return F.json_object_keys(text).isNotNull()
 
 
 def is_json_array_of_objects(text: Column) -> Column:
