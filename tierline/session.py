@@ -42,8 +42,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by the session.
 
     The folder comes from ``spark.checkpoint.dir`` (or one already set on the
-    SparkContext). Only when neither is set -- local runs and tests -- a
-    fresh local folder is created and registered.
+    SparkContext). Only a local-mode session (tests, a laptop) without one
+    gets a fresh local folder; on a cluster a machine-local folder would not
+    be shared, so an unset setting is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -52,6 +53,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="tierline-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
