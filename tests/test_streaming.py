@@ -75,3 +75,21 @@ def test_stream_picks_up_new_files(spark, tmp_path, fresh_checkpoints):
     second = jobs.streaming_fare_by_zip(spark, str(tmp_path / "in")).collect()
     assert [tuple(r) for r in first] == [(1, 10.0)]
     assert [tuple(r) for r in second] == [(1, 15.5)]
+
+
+def test_daily_trend_over_many_micro_batches(spark, data_root, tmp_path, fresh_checkpoints):
+    from pyspark.sql import functions as F
+
+    from tierline.plans.gold import daily_trend_rollup
+    from tierline.streaming.jobs import StreamJob, update_daily_trend
+    # The odd table, re-cut into load-ordered files, arrives in several micro-batches.
+    src = f"{data_root}/odd/application_records.parquet"
+    bronze = spark.read.parquet(src)
+    folder = tmp_path / "in" / "application_records.parquet"
+    bronze.repartitionByRange(5, "batch_id").write.parquet(str(folder))
+    got = jobs.streaming_daily_trend(spark, str(tmp_path / "in"), max_files_per_trigger=1)
+    same(got, daily_trend_rollup(A.load_silver(spark, f"{data_root}/odd")))
+    # Replaying a micro-batch's rows changes nothing.
+    job = StreamJob(spark, "daily_trend", str(tmp_path / "in"))
+    update_daily_trend(job.store, bronze.where(F.col("batch_id") < 100))
+    same(job.store.read("daily_trend"), got)

@@ -26,14 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierline.operators.frames import stamp_ingestion
+from tierline.operators.frames import stamp_ingestion, with_day
 from tierline.operators.refine import parse_records
 from tierline.plans.audits import lateness_by_batch
-from tierline.plans.gold import daily_trend_rollup
-from tierline.plans.history import merge_into_state, read_silver_state
+from tierline.plans.history import STATE_TABLE, merge_into_state, read_silver_state
 from tierline.plans.trips import fare_totals
-from tierline.schemas import TRIP_COLUMNS
-from tierline.session import checkpoint_dir
+from tierline.schemas import KEY, TRIP_COLUMNS
+from tierline.session import checkpoint_dir, materialize
 from tierline.sources.responses import classify_responses, response_records
 from tierline.sources.tables import TableStore, input_path
 
@@ -176,19 +175,78 @@ def streaming_silver_upsert(spark: SparkSession, data_dir: str, trigger_once: bo
     return read_silver_state(store)
 
 
-def streaming_daily_trend(spark: SparkSession, data_dir: str, trigger_once: bool = True) -> DataFrame:
-    """Daily application trend kept current from the bronze stream: records
-    are merged into silver by key, then the trend table is rebuilt from
-    silver, so a later version moves a key to its new day."""
-    job = StreamJob(spark, "daily_trend", data_dir)
-    store = job.store
+def _same_key(left: DataFrame, right: DataFrame):
+    cond = None
+    for k in KEY:
+        part = left[k].eqNullSafe(right[k])
+        cond = part if cond is None else cond & part
+    return cond
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        merge_into_state(store, parse_records(batch))
-        store.write(daily_trend_rollup(read_silver_state(store)), "daily_trend")
 
-    bronze = read_stream(spark, data_dir, "application_records")
-    _run(bronze.writeStream.foreachBatch(apply), job, trigger_once)
+def _dated_survivors(store: TableStore, keys: DataFrame) -> DataFrame:
+    """(application_date, email) of the stored silver rows of ``keys``."""
+    if not store.exists(STATE_TABLE):
+        return store.spark.createDataFrame([], "application_date string, email string")
+    state = read_silver_state(store)
+    rows = state.join(keys, _same_key(state, keys), "left_semi") \
+        .where(F.col("created_on").isNotNull())
+    return with_day(rows, "created_on", "application_date").select("application_date", "email")
+
+
+def update_daily_trend(store: TableStore, batch: DataFrame) -> None:
+    """Merge one micro-batch of bronze rows into silver and adjust the trend.
+
+    Only the days of keys whose survivor changed are touched: the old and new
+    survivors of the batch's keys give +1/-1 counts per (day, email), which
+    are added to a per-day count table (partitioned by day, rewriting only
+    the affected days; zero counts stay as markers so a day that empties is
+    rewritten too), and the trend rows of those days are recomputed.
+    """
+    parsed = parse_records(batch)
+    keys = materialize(parsed.select(*KEY).distinct())
+    before = materialize(_dated_survivors(store, keys))
+    merge_into_state(store, parsed)
+    after = _dated_survivors(store, keys)
+    delta = after.withColumn("n", F.lit(1)).unionByName(before.withColumn("n", F.lit(-1))) \
+        .groupBy("application_date", "email").agg(F.sum("n").alias("n")) \
+        .where("n <> 0")
+    delta = materialize(delta)
+    days = [r["application_date"] for r in delta.select("application_date").distinct().collect()]
+    if not days:
+        return
+    counts = delta
+    if store.exists("day_user_counts"):
+        # Partition values read back as typed dates; the trend keeps day text.
+        stored = store.read("day_user_counts").select(
+            F.col("application_date").cast("string").alias("application_date"), "email", "n")
+        counts = stored.where(F.col("application_date").isin(days)).unionByName(delta)
+    counts = materialize(counts.groupBy("application_date", "email").agg(F.sum("n").alias("n")))
+    counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("application_date").format(store.fmt).save(store.path("day_user_counts"))
+    fresh = counts.groupBy("application_date").agg(
+        F.sum("n").cast("bigint").alias("total_applications"),
+        F.count_if((F.col("n") > 0) & F.col("email").isNotNull()).alias("unique_users")) \
+        .where("total_applications > 0")
+    trend = fresh
+    if store.exists("daily_trend"):
+        kept = store.read("daily_trend").where(~F.col("application_date").isin(days))
+        trend = kept.unionByName(fresh)
+    store.write(trend, "daily_trend")
+
+
+def streaming_daily_trend(spark: SparkSession, data_dir: str, trigger_once: bool = True,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Daily application trend kept current from the bronze stream.
+
+    Records are merged into silver by key, so a later version moves a key to
+    its new day and a repeated record is not counted twice; each micro-batch
+    updates only the days it affects (see ``update_daily_trend``).
+    """
+    job = StreamJob(spark, "daily_trend", data_dir)
+    store = job.store
+    bronze = read_stream(spark, data_dir, "application_records", max_files_per_trigger)
+    _run(bronze.writeStream.foreachBatch(lambda batch, _id: update_daily_trend(store, batch)),
+         job, trigger_once)
     return store.read("daily_trend")
 
 
