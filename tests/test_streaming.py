@@ -93,3 +93,12 @@ def test_daily_trend_over_many_micro_batches(spark, data_root, tmp_path, fresh_c
     job = StreamJob(spark, "daily_trend", str(tmp_path / "in"))
     update_daily_trend(job.store, bronze.where(F.col("batch_id") < 100))
     same(job.store.read("daily_trend"), got)
+
+
+def test_silver_upsert_over_many_micro_batches(spark, data_root, tmp_path, fresh_checkpoints):
+    # The odd table, cut into files in reverse load order, arrives in several micro-batches.
+    bronze = spark.read.parquet(f"{data_root}/odd/application_records.parquet")
+    folder = tmp_path / "in" / "application_records.parquet"
+    bronze.repartitionByRange(4, bronze.batch_id.desc()).write.parquet(str(folder))
+    got = jobs.streaming_silver_upsert(spark, str(tmp_path / "in"), max_files_per_trigger=1)
+    same(got, A.load_silver(spark, f"{data_root}/odd"))

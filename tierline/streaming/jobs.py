@@ -164,12 +164,13 @@ def streaming_late_record_monitor(spark: SparkSession, data_dir: str, trigger_on
     return job.store.read("late_records")
 
 
-def streaming_silver_upsert(spark: SparkSession, data_dir: str, trigger_once: bool = True) -> DataFrame:
+def streaming_silver_upsert(spark: SparkSession, data_dir: str, trigger_once: bool = True,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep silver current: each micro-batch of bronze rows is cleaned and
     merged by key with the survivor rule (arrival order does not matter)."""
     job = StreamJob(spark, "silver_upsert", data_dir)
     store = job.store
-    bronze = read_stream(spark, data_dir, "application_records")
+    bronze = read_stream(spark, data_dir, "application_records", max_files_per_trigger)
     _run(bronze.writeStream.foreachBatch(
         lambda batch, _id: merge_into_state(store, parse_records(batch))), job, trigger_once)
     return read_silver_state(store)
