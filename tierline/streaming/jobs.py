@@ -29,7 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tierline.operators.frames import stamp_ingestion, with_day
 from tierline.operators.refine import parse_records
 from tierline.plans.audits import lateness_by_batch
-from tierline.plans.history import STATE_TABLE, merge_into_state, read_silver_state
+from tierline.plans.history import (DEFAULT_BUCKETS, STATE_TABLE, key_bucket, merge_into_state,
+                                    read_silver_state)
 from tierline.plans.trips import fare_totals
 from tierline.schemas import KEY, TRIP_COLUMNS
 from tierline.session import checkpoint_dir, materialize
@@ -184,11 +185,12 @@ def _same_key(left: DataFrame, right: DataFrame):
     return cond
 
 
-def _dated_survivors(store: TableStore, keys: DataFrame) -> DataFrame:
-    """(application_date, email) of the stored silver rows of ``keys``."""
+def _dated_survivors(store: TableStore, keys: DataFrame, buckets: list[int]) -> DataFrame:
+    """(application_date, email) of the stored silver rows of ``keys``; only
+    the key buckets listed are read."""
     if not store.exists(STATE_TABLE):
         return store.spark.createDataFrame([], "application_date string, email string")
-    state = read_silver_state(store)
+    state = store.read(STATE_TABLE).where(F.col("key_bucket").isin(buckets))
     rows = state.join(keys, _same_key(state, keys), "left_semi") \
         .where(F.col("created_on").isNotNull())
     return with_day(rows, "created_on", "application_date").select("application_date", "email")
@@ -204,10 +206,12 @@ def update_daily_trend(store: TableStore, batch: DataFrame) -> None:
     rewritten too), and the trend rows of those days are recomputed.
     """
     parsed = parse_records(batch)
-    keys = materialize(parsed.select(*KEY).distinct())
-    before = materialize(_dated_survivors(store, keys))
-    merge_into_state(store, parsed)
-    after = _dated_survivors(store, keys)
+    keys = materialize(parsed.select(*KEY).distinct()
+                       .withColumn("key_bucket", key_bucket(DEFAULT_BUCKETS)))
+    buckets = [r["key_bucket"] for r in keys.select("key_bucket").distinct().collect()]
+    before = materialize(_dated_survivors(store, keys, buckets))
+    merge_into_state(store, parsed, DEFAULT_BUCKETS)
+    after = _dated_survivors(store, keys, buckets)
     delta = after.withColumn("n", F.lit(1)).unionByName(before.withColumn("n", F.lit(-1))) \
         .groupBy("application_date", "email").agg(F.sum("n").alias("n")) \
         .where("n <> 0")
