@@ -86,12 +86,12 @@ MORE = {
     "column_null_profile": ("audits", "applications_sql"),
     "response_batch_guard": ("bronze", "bronze_sql"),
     "bronze_schema_drift": ("bronze", "bronze_sql"),
-    "streaming_silver_upsert": ("jobs", "applications_sql"),
-    "streaming_daily_trend": ("jobs", "applications_sql"),
-    "streaming_late_record_monitor": ("jobs", "applications_sql"),
-    "streaming_fare_by_zip": ("jobs", "trips_sql"),
-    "streaming_trip_dedup": ("jobs", "trips_sql"),
-    "streaming_hourly_trips": ("jobs", "trips_sql"),
+    "streaming_silver_upsert": ("jobs", "jobs_sql"),
+    "streaming_daily_trend": ("jobs", "jobs_sql"),
+    "streaming_late_record_monitor": ("jobs", "jobs_sql"),
+    "streaming_fare_by_zip": ("jobs", "jobs_sql"),
+    "streaming_trip_dedup": ("jobs", "jobs_sql"),
+    "streaming_hourly_trips": ("jobs", "jobs_sql"),
     "parse_org_fields": ("audits", "applications_sql"),
     "parse_application_fields": ("audits", "applications_sql"),
     "bronze_latest_batch_overwrite": ("bronze", "applications_sql"),
@@ -107,7 +107,7 @@ def test_more_queries(spark, sf001, con, tmp_path, name):
     module_name, sql_module = MORE[name]
     package = "tierline.streaming" if module_name == "jobs" else "tierline.plans"
     fn = getattr(importlib.import_module(f"{package}.{module_name}"), name)
-    sql = getattr(importlib.import_module(f"tierline.plans.{sql_module}"), name.upper() + "_SQL")
+    sql = getattr(importlib.import_module(f"{package}.{sql_module}"), name.upper() + "_SQL")
     kwargs = {"store_root": str(tmp_path / "store")} if "store_root" in fn.__code__.co_varnames else {}
     old = spark.sparkContext.getCheckpointDir()
     spark.sparkContext.setCheckpointDir(str(tmp_path / "ckpt"))

@@ -292,12 +292,10 @@ SELECT summary, observed_total, expected_total, observed_total = expected_total
   UNION ALL SELECT 'daily_trend', count(created_on), count(created_on) FROM silver)""")
 
 # --------------------------------------------------------------------------
-# silver rebuilt over time or from streams: the same rows as silver
+# silver rebuilt over time: the same rows as silver
 
 SILVER_AS_OF_BATCH_SQL = SILVER_ROWS_SQL
 SILVER_INCREMENTAL_MERGE_SQL = SILVER_ROWS_SQL
-STREAMING_SILVER_UPSERT_SQL = SILVER_ROWS_SQL
-STREAMING_DAILY_TREND_SQL = DAILY_APPLICATION_TREND_SQL
 
 # --------------------------------------------------------------------------
 # bronze audits
@@ -333,8 +331,6 @@ FROM (SELECT batch_id, epoch_us(timezone('UTC', _ingestion_timestamp))
       FROM application_records)
 GROUP BY batch_id"""
 
-STREAMING_LATE_RECORD_MONITOR_SQL = LATE_RECORD_REPORT_SQL
-
 TIMESTAMP_PARSE_AUDIT_SQL = f"""
 SELECT raw_text, {_iso_timestamp('raw_text')} AS parsed,
        {_iso_timestamp('raw_text')} IS NOT NULL AS parsed_ok, count(*) AS occurrences

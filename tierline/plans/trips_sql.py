@@ -79,16 +79,3 @@ SELECT tpep_pickup_datetime, tpep_dropoff_datetime, trip_distance, fare_amount,
       CASE WHEN pickup_zip IS NULL THEN 'null_pickup_zip' END], lambda x: x IS NOT NULL) AS reasons
   FROM trips)
 WHERE len(reasons) > 0"""
-
-# Streaming jobs end with the same rows as their batch counterparts.
-STREAMING_FARE_BY_ZIP_SQL = FARE_BY_PICKUP_ZIP_SQL
-
-STREAMING_TRIP_DEDUP_SQL = """
-SELECT DISTINCT tpep_pickup_datetime, tpep_dropoff_datetime, trip_distance, fare_amount,
-       pickup_zip, dropoff_zip
-FROM trips"""
-
-STREAMING_HOURLY_TRIPS_SQL = """
-SELECT date_trunc('hour', timezone('UTC', tpep_pickup_datetime)) AS window_start, count(*) AS trips,
-       CAST(sum(CAST(fare_amount AS DECIMAL(18, 4))) AS DOUBLE) AS total_fare
-FROM trips GROUP BY 1"""
