@@ -72,18 +72,18 @@ MORE = {
     "org_top_domain": ("applications", "applications_sql"),
     "org_attribute_conflicts": ("applications", "applications_sql"),
     "gold_publish": ("applications", "applications_sql"),
-    "layer_row_counts": ("validation", "applications_sql"),
-    "bronze_silver_reconcile": ("validation", "applications_sql"),
-    "gold_consistency_check": ("validation", "applications_sql"),
-    "silver_as_of_batch": ("history", "applications_sql"),
-    "silver_incremental_merge": ("history", "applications_sql"),
-    "duplicate_key_report": ("audits", "applications_sql"),
-    "ingestion_batch_stats": ("audits", "applications_sql"),
-    "late_record_report": ("audits", "applications_sql"),
-    "timestamp_parse_audit": ("audits", "applications_sql"),
-    "quarantine_bad_records": ("audits", "applications_sql"),
-    "near_duplicate_keys": ("audits", "applications_sql"),
-    "column_null_profile": ("audits", "applications_sql"),
+    "layer_row_counts": ("validation", "validation_sql"),
+    "bronze_silver_reconcile": ("validation", "validation_sql"),
+    "gold_consistency_check": ("validation", "validation_sql"),
+    "silver_as_of_batch": ("history", "history_sql"),
+    "silver_incremental_merge": ("history", "history_sql"),
+    "duplicate_key_report": ("audits", "audits_sql"),
+    "ingestion_batch_stats": ("audits", "audits_sql"),
+    "late_record_report": ("audits", "audits_sql"),
+    "timestamp_parse_audit": ("audits", "audits_sql"),
+    "quarantine_bad_records": ("audits", "audits_sql"),
+    "near_duplicate_keys": ("audits", "audits_sql"),
+    "column_null_profile": ("audits", "audits_sql"),
     "response_batch_guard": ("bronze", "bronze_sql"),
     "bronze_schema_drift": ("bronze", "bronze_sql"),
     "streaming_silver_upsert": ("jobs", "jobs_sql"),
@@ -92,12 +92,12 @@ MORE = {
     "streaming_fare_by_zip": ("jobs", "jobs_sql"),
     "streaming_trip_dedup": ("jobs", "jobs_sql"),
     "streaming_hourly_trips": ("jobs", "jobs_sql"),
-    "parse_org_fields": ("audits", "applications_sql"),
-    "parse_application_fields": ("audits", "applications_sql"),
-    "bronze_latest_batch_overwrite": ("bronze", "applications_sql"),
-    "layer_validation_report": ("validation", "applications_sql"),
-    "gold_snapshot_diff": ("history", "applications_sql"),
-    "silver_change_history": ("history", "applications_sql"),
+    "parse_org_fields": ("audits", "audits_sql"),
+    "parse_application_fields": ("audits", "audits_sql"),
+    "bronze_latest_batch_overwrite": ("bronze", "bronze_sql"),
+    "layer_validation_report": ("validation", "validation_sql"),
+    "gold_snapshot_diff": ("history", "history_sql"),
+    "silver_change_history": ("history", "history_sql"),
 }
 
 

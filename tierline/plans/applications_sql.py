@@ -8,66 +8,66 @@ functions and the survivor is picked with a window over the raw rows.
 
 _ORG_TEXT = ["org_type", "org_name", "org_website", "org_address", "pincode", "state",
              "city", "industry_type", "gst"]
-_ORG_FLAGS = ["is_startup", "is_dpiit_certified", "is_interested_in_api_integration"]
-_APP_TEXT = ["application_name", "service_domain", "usage_channel", "use_case"]
+ORG_FLAG_FIELDS = ["is_startup", "is_dpiit_certified", "is_interested_in_api_integration"]
+APP_TEXT_FIELDS = ["application_name", "service_domain", "usage_channel", "use_case"]
 
 # ISO-8601 date or date-time with seconds, optional fraction and offset.
 _ISO = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)(Z|[+-]\d{2}(?::?\d{2})?)?)?$"
 
 
-def _text_field(doc: str, field: str) -> str:
+def text_field(doc: str, field: str) -> str:
     path = f"'$.\"{field}\"'"
     return (f"CASE json_type({doc}, {path}) WHEN 'VARCHAR' THEN {doc}->>{path} "
             f"WHEN 'NULL' THEN NULL ELSE CAST(json_extract({doc}, {path}) AS VARCHAR) END")
 
 
-def _flag_field(doc: str, field: str) -> str:
+def flag_field(doc: str, field: str) -> str:
     path = f"'$.\"{field}\"'"
     return f"CASE WHEN json_type({doc}, {path}) = 'BOOLEAN' THEN CAST({doc}->>{path} AS BOOLEAN) END"
 
 
-def _iso_timestamp(col: str) -> str:
+def iso_timestamp(col: str) -> str:
     return (f"CASE WHEN regexp_full_match({col}, '{_ISO}') THEN timezone('UTC', TRY_CAST("
             f"regexp_extract({col}, '{_ISO}', 1) || 'T' || "
             f"coalesce(nullif(regexp_extract({col}, '{_ISO}', 2), ''), '00:00:00') || "
             f"coalesce(nullif(regexp_extract({col}, '{_ISO}', 3), ''), 'Z') AS TIMESTAMPTZ)) END")
 
 
-def _object_or_null(col: str) -> str:
+def object_or_null(col: str) -> str:
     return f"CASE WHEN json_valid({col}) AND json_type({col}) = 'OBJECT' THEN {col} END"
 
 
-_RAW = ["api_key_name", "email", "org", "application_details", "created_on", "updated_on",
+RAW_FIELDS = ["api_key_name", "email", "org", "application_details", "created_on", "updated_on",
         "hackathon_details", "parikshan_application", "plugin_details"]
 
 PARSED_RECORDS_SQL = f"""
 SELECT
   trim(api_key_name, ' ') AS api_key_name,
   trim(email, ' ') AS email,
-  trim({_text_field('a', 'application_name')}, ' ') AS application_name,
-  {_text_field('a', 'service_domain')} AS service_domain,
-  {_text_field('a', 'usage_channel')} AS usage_channel,
-  {_text_field('a', 'use_case')} AS use_case,
-  {_text_field('o', 'org_type')} AS org_type,
-  trim({_text_field('o', 'org_name')}, ' ') AS org_name,
-  {', '.join(f"{_text_field('o', f)} AS {f}" for f in _ORG_TEXT if f not in ('org_type', 'org_name', 'gst'))},
-  {', '.join(f"{_flag_field('o', f)} AS {f}" for f in _ORG_FLAGS)},
-  {_text_field('o', 'gst')} AS gst,
-  {_iso_timestamp('created_on_raw')} AS created_on,
-  {_iso_timestamp('updated_on_raw')} AS updated_on,
+  trim({text_field('a', 'application_name')}, ' ') AS application_name,
+  {text_field('a', 'service_domain')} AS service_domain,
+  {text_field('a', 'usage_channel')} AS usage_channel,
+  {text_field('a', 'use_case')} AS use_case,
+  {text_field('o', 'org_type')} AS org_type,
+  trim({text_field('o', 'org_name')}, ' ') AS org_name,
+  {', '.join(f"{text_field('o', f)} AS {f}" for f in _ORG_TEXT if f not in ('org_type', 'org_name', 'gst'))},
+  {', '.join(f"{flag_field('o', f)} AS {f}" for f in ORG_FLAG_FIELDS)},
+  {text_field('o', 'gst')} AS gst,
+  {iso_timestamp('created_on_raw')} AS created_on,
+  {iso_timestamp('updated_on_raw')} AS updated_on,
   hackathon_details, parikshan_application, plugin_details,
   timezone('UTC', _ingestion_timestamp) AS _ingestion_timestamp,
   batch_id,
-  {', '.join(f'r_{c}' for c in _RAW)}
+  {', '.join(f'r_{c}' for c in RAW_FIELDS)}
 FROM (
-  SELECT *, {_object_or_null('org')} AS o, {_object_or_null('application_details')} AS a,
+  SELECT *, {object_or_null('org')} AS o, {object_or_null('application_details')} AS a,
          created_on AS created_on_raw, updated_on AS updated_on_raw,
-         {', '.join(f'{c} AS r_{c}' for c in _RAW)}
+         {', '.join(f'{c} AS r_{c}' for c in RAW_FIELDS)}
   FROM application_records
 )
 """
 
-_SILVER_COLUMN_LIST = (
+SILVER_COLUMN_LIST = (
     "api_key_name, email, application_name, service_domain, usage_channel, use_case, "
     "org_type, org_name, org_website, org_address, pincode, state, city, industry_type, "
     "is_startup, is_dpiit_certified, is_interested_in_api_integration, gst, created_on, "
@@ -76,105 +76,105 @@ _SILVER_COLUMN_LIST = (
 
 # Silver rows: one survivor per cleaned application key.
 SILVER_ROWS_SQL = f"""
-SELECT {_SILVER_COLUMN_LIST} FROM (
+SELECT {SILVER_COLUMN_LIST} FROM (
   SELECT *, row_number() OVER (
     PARTITION BY api_key_name, email, application_name
     ORDER BY updated_on DESC NULLS LAST, created_on DESC NULLS LAST,
              _ingestion_timestamp DESC NULLS LAST,
-             {', '.join(f'r_{c} ASC NULLS FIRST' for c in _RAW)}) AS rn
+             {', '.join(f'r_{c} ASC NULLS FIRST' for c in RAW_FIELDS)}) AS rn
   FROM ({PARSED_RECORDS_SQL})
 ) WHERE rn = 1
 """
 
 
-def _with_silver(body: str) -> str:
+def with_silver(body: str) -> str:
     """Prefix ``body`` with the silver CTE; a body starting with ',' adds CTEs."""
     return f"WITH silver AS ({SILVER_ROWS_SQL})\n{body}"
 
 
-SERVICE_DOMAIN_SUMMARY_SQL = _with_silver("""
+SERVICE_DOMAIN_SUMMARY_SQL = with_silver("""
 SELECT service_domain, count(*) AS total_applications, count(DISTINCT email) AS unique_users,
        count(DISTINCT org_name) AS unique_organizations
 FROM silver GROUP BY service_domain""")
 
-STATE_SUMMARY_SQL = _with_silver("""
+STATE_SUMMARY_SQL = with_silver("""
 SELECT state, count(*) AS total_applications, count(DISTINCT email) AS unique_users,
        count(DISTINCT org_name) AS unique_organizations
 FROM silver GROUP BY state""")
 
-ORGANIZATION_SUMMARY_SQL = _with_silver("""
+ORGANIZATION_SUMMARY_SQL = with_silver("""
 SELECT org_name, count(*) AS total_applications, count(DISTINCT email) AS unique_users,
        count(DISTINCT service_domain) AS service_domains_used
 FROM silver GROUP BY org_name""")
 
-USAGE_CHANNEL_SUMMARY_SQL = _with_silver("""
+USAGE_CHANNEL_SUMMARY_SQL = with_silver("""
 SELECT usage_channel, count(*) AS total_applications, count(DISTINCT email) AS unique_users
 FROM silver GROUP BY usage_channel""")
 
-DAILY_APPLICATION_TREND_SQL = _with_silver("""
+DAILY_APPLICATION_TREND_SQL = with_silver("""
 SELECT strftime(created_on, '%Y-%m-%d') AS application_date, count(*) AS total_applications,
        count(DISTINCT email) AS unique_users
 FROM silver WHERE created_on IS NOT NULL GROUP BY 1""")
 
-DAILY_TREND_KOLKATA_SQL = _with_silver("""
+DAILY_TREND_KOLKATA_SQL = with_silver("""
 SELECT strftime(created_on + INTERVAL 330 MINUTE, '%Y-%m-%d') AS application_date,
        count(*) AS total_applications, count(DISTINCT email) AS unique_users
 FROM silver WHERE created_on IS NOT NULL GROUP BY 1""")
 
-MONTHLY_APPLICATION_TREND_SQL = _with_silver("""
+MONTHLY_APPLICATION_TREND_SQL = with_silver("""
 SELECT strftime(created_on, '%Y-%m') AS application_month, count(*) AS total_applications,
        count(DISTINCT email) AS unique_users, count(DISTINCT org_name) AS unique_organizations
 FROM silver WHERE created_on IS NOT NULL GROUP BY 1""")
 
-WEEKLY_APPLICATION_TREND_SQL = _with_silver("""
+WEEKLY_APPLICATION_TREND_SQL = with_silver("""
 SELECT CAST(date_trunc('week', created_on) AS DATE) AS week_start, count(*) AS total_applications,
        count(DISTINCT email) AS unique_users
 FROM silver WHERE created_on IS NOT NULL GROUP BY 1""")
 
-STATE_DOMAIN_MATRIX_SQL = _with_silver("""
+STATE_DOMAIN_MATRIX_SQL = with_silver("""
 SELECT state, service_domain, count(*) AS total_applications, count(DISTINCT email) AS unique_users
 FROM silver GROUP BY state, service_domain""")
 
-CITY_SUMMARY_SQL = _with_silver("""
+CITY_SUMMARY_SQL = with_silver("""
 SELECT state, city, count(*) AS total_applications, count(DISTINCT email) AS unique_users,
        count(DISTINCT org_name) AS unique_organizations
 FROM silver GROUP BY state, city""")
 
-ORG_FLAGS_SUMMARY_SQL = _with_silver("""
+ORG_FLAGS_SUMMARY_SQL = with_silver("""
 SELECT is_startup, is_dpiit_certified, is_interested_in_api_integration,
        count(*) AS applications, count(DISTINCT org_name) AS organizations
 FROM silver GROUP BY ALL""")
 
-INDUSTRY_TYPE_SUMMARY_SQL = _with_silver("""
+INDUSTRY_TYPE_SUMMARY_SQL = with_silver("""
 SELECT org_type, industry_type, count(*) AS applications, count(DISTINCT email) AS unique_users,
        count(DISTINCT org_name) AS organizations
 FROM silver GROUP BY ALL""")
 
-USER_APPLICATION_HISTORY_SQL = _with_silver("""
+USER_APPLICATION_HISTORY_SQL = with_silver("""
 SELECT email, count(*) AS applications, count(DISTINCT api_key_name) AS api_keys,
        count(DISTINCT org_name) AS organizations, min(created_on) AS first_created,
        max(created_on) AS last_created, max(updated_on) AS last_updated
 FROM silver WHERE email IS NOT NULL GROUP BY email""")
 
-API_KEY_REUSE_REPORT_SQL = _with_silver("""
+API_KEY_REUSE_REPORT_SQL = with_silver("""
 SELECT api_key_name, count(DISTINCT email) AS users, count(*) AS applications,
        count(DISTINCT org_name) AS organizations
 FROM silver WHERE api_key_name IS NOT NULL GROUP BY api_key_name
 HAVING count(DISTINCT email) >= 2""")
 
-APPLICATIONS_PER_USER_DISTRIBUTION_SQL = _with_silver("""
+APPLICATIONS_PER_USER_DISTRIBUTION_SQL = with_silver("""
 SELECT applications, count(*) AS users FROM (
   SELECT email, count(*) AS applications FROM silver WHERE email IS NOT NULL GROUP BY email)
 GROUP BY applications""")
 
-TOP_ORGANIZATIONS_SQL = _with_silver("""
+TOP_ORGANIZATIONS_SQL = with_silver("""
 SELECT CAST(row_number() OVER (ORDER BY total_applications DESC, org_name) AS INTEGER) AS rank,
        org_name, total_applications, unique_users FROM (
   SELECT org_name, count(*) AS total_applications, count(DISTINCT email) AS unique_users
   FROM silver WHERE org_name IS NOT NULL AND org_name <> '' GROUP BY org_name)
 ORDER BY total_applications DESC, org_name LIMIT 20""")
 
-UPDATE_LAG_BY_DOMAIN_SQL = _with_silver("""
+UPDATE_LAG_BY_DOMAIN_SQL = with_silver("""
 SELECT service_domain, count(*) AS updated_rows,
        avg(epoch_us(updated_on) - epoch_us(created_on)) / 3600000000.0 AS avg_lag_hours,
        max(epoch_us(updated_on) - epoch_us(created_on)) / 3600000000.0 AS max_lag_hours
@@ -185,20 +185,20 @@ SILVER_REFINE_SQL = SILVER_ROWS_SQL
 # --------------------------------------------------------------------------
 # trends and breakdowns
 
-EMAIL_DOMAIN_SUMMARY_SQL = _with_silver("""
+EMAIL_DOMAIN_SUMMARY_SQL = with_silver("""
 SELECT CASE WHEN email LIKE '%@%' THEN lower(regexp_extract(email, '@([^@]*)$', 1)) END
          AS email_domain,
        count(*) AS applications, count(DISTINCT email) AS unique_users,
        count(DISTINCT org_name) AS organizations
 FROM silver GROUP BY 1""")
 
-CHANNEL_SHARE_BY_MONTH_SQL = _with_silver("""
+CHANNEL_SHARE_BY_MONTH_SQL = with_silver("""
 SELECT month, usage_channel, applications,
        applications / sum(applications) OVER (PARTITION BY month) AS share
 FROM (SELECT strftime(created_on, '%Y-%m') AS month, usage_channel, count(*) AS applications
       FROM silver WHERE created_on IS NOT NULL GROUP BY 1, 2)""")
 
-NEW_USERS_BY_DAY_SQL = _with_silver("""
+NEW_USERS_BY_DAY_SQL = with_silver("""
 SELECT first_day, new_users,
        sum(new_users) OVER (ORDER BY first_day ROWS UNBOUNDED PRECEDING) AS cumulative_users
 FROM (SELECT first_day, count(*) AS new_users FROM (
@@ -206,7 +206,7 @@ FROM (SELECT first_day, count(*) AS new_users FROM (
         WHERE email IS NOT NULL AND created_on IS NOT NULL GROUP BY email)
       GROUP BY first_day)""")
 
-ROLLING_7DAY_TREND_SQL = _with_silver("""
+ROLLING_7DAY_TREND_SQL = with_silver("""
 , dated AS (SELECT CAST(created_on AS DATE) AS day, email FROM silver WHERE created_on IS NOT NULL)
 , days AS (SELECT day, count(*) AS applications_day FROM dated GROUP BY day)
 SELECT d.day, d.applications_day, count(*) AS applications_7d,
@@ -214,7 +214,7 @@ SELECT d.day, d.applications_day, count(*) AS applications_7d,
 FROM days d JOIN dated x ON x.day BETWEEN d.day - INTERVAL 6 DAY AND d.day
 GROUP BY d.day, d.applications_day""")
 
-USER_COHORT_RETENTION_SQL = _with_silver("""
+USER_COHORT_RETENTION_SQL = with_silver("""
 , active AS (SELECT DISTINCT email, date_trunc('month', created_on) AS month FROM silver
              WHERE email IS NOT NULL AND created_on IS NOT NULL)
 , cohorts AS (SELECT email, min(month) AS cohort FROM active GROUP BY email)
@@ -225,7 +225,7 @@ SELECT strftime(c.cohort, '%Y-%m') AS cohort_month,
 FROM active a JOIN cohorts c USING (email) JOIN sizes s USING (cohort)
 GROUP BY c.cohort, a.month, s.cohort_size""")
 
-ORG_TOP_DOMAIN_SQL = _with_silver("""
+ORG_TOP_DOMAIN_SQL = with_silver("""
 , pairs AS (SELECT org_name, service_domain, count(*) AS n FROM silver
             WHERE org_name IS NOT NULL GROUP BY 1, 2)
 , best AS (SELECT org_name, service_domain, n, row_number() OVER (
@@ -236,7 +236,7 @@ SELECT p.org_name, p.org_rows, b.service_domain AS top_service_domain,
 FROM (SELECT org_name, sum(n) AS org_rows FROM pairs GROUP BY org_name) p
 LEFT JOIN best b ON b.org_name = p.org_name AND b.r = 1""")
 
-ORG_ATTRIBUTE_CONFLICTS_SQL = _with_silver("""
+ORG_ATTRIBUTE_CONFLICTS_SQL = with_silver("""
 SELECT org_name, states, gsts, rows FROM (
   SELECT org_name,
          coalesce(list_sort(list(DISTINCT state) FILTER (WHERE state IS NOT NULL)), []) AS states,
@@ -248,7 +248,7 @@ WHERE len(states) > 1 OR len(gsts) > 1""")
 # --------------------------------------------------------------------------
 # gold publication and layer checks
 
-GOLD_PUBLISH_SQL = _with_silver("""
+GOLD_PUBLISH_SQL = with_silver("""
 SELECT 'service_domain' AS summary, service_domain AS group_value, count(*) AS total_applications,
        count(DISTINCT email) AS unique_users, count(DISTINCT org_name) AS extra_measure
 FROM silver GROUP BY service_domain
@@ -265,208 +265,8 @@ UNION ALL
 SELECT 'daily_trend', strftime(created_on, '%Y-%m-%d'), count(*), count(DISTINCT email), NULL
 FROM silver WHERE created_on IS NOT NULL GROUP BY 2""")
 
-LAYER_ROW_COUNTS_SQL = _with_silver("""
-SELECT 'bronze' AS table_name, count(*) AS row_count FROM application_records
-UNION ALL SELECT 'silver', count(*) FROM silver
-UNION ALL SELECT 'gold_service_domain', count(DISTINCT service_domain)
-  + max(CASE WHEN service_domain IS NULL THEN 1 ELSE 0 END) FROM silver
-UNION ALL SELECT 'gold_state', count(DISTINCT state)
-  + max(CASE WHEN state IS NULL THEN 1 ELSE 0 END) FROM silver
-UNION ALL SELECT 'gold_organization', count(DISTINCT org_name)
-  + max(CASE WHEN org_name IS NULL THEN 1 ELSE 0 END) FROM silver
-UNION ALL SELECT 'gold_usage_channel', count(DISTINCT usage_channel)
-  + max(CASE WHEN usage_channel IS NULL THEN 1 ELSE 0 END) FROM silver
-UNION ALL SELECT 'gold_daily_trend', count(DISTINCT CAST(created_on AS DATE)) FROM silver""")
-
-BRONZE_SILVER_RECONCILE_SQL = _with_silver("""
-SELECT b AS bronze_count, s AS silver_count, b - s AS removed, b - s >= 0 AS passed
-FROM (SELECT (SELECT count(*) FROM application_records) AS b, (SELECT count(*) FROM silver) AS s)""")
-
-GOLD_CONSISTENCY_CHECK_SQL = _with_silver("""
-SELECT summary, observed_total, expected_total, observed_total = expected_total AS passed FROM (
-  SELECT 'service_domain' AS summary, count(*) AS observed_total,
-         count(*) AS expected_total FROM silver
-  UNION ALL SELECT 'state', count(*), count(*) FROM silver
-  UNION ALL SELECT 'organization', count(*), count(*) FROM silver
-  UNION ALL SELECT 'usage_channel', count(*), count(*) FROM silver
-  UNION ALL SELECT 'daily_trend', count(created_on), count(created_on) FROM silver)""")
-
-# --------------------------------------------------------------------------
-# silver rebuilt over time: the same rows as silver
-
-SILVER_AS_OF_BATCH_SQL = SILVER_ROWS_SQL
-SILVER_INCREMENTAL_MERGE_SQL = SILVER_ROWS_SQL
-
-# --------------------------------------------------------------------------
-# bronze audits
-
-_KEYED_BRONZE = f"""
-SELECT *, trim(api_key_name, ' ') AS k_api, trim(email, ' ') AS k_email,
-       trim({_text_field('a', 'application_name')}, ' ') AS k_app
-FROM (SELECT *, {_object_or_null('application_details')} AS a FROM application_records)"""
-
-DUPLICATE_KEY_REPORT_SQL = f"""
-SELECT k_api AS api_key_name, k_email AS email, k_app AS application_name,
-       count(*) AS bronze_rows,
-       count(DISTINCT row({', '.join(_RAW)})) AS distinct_versions,
-       count(DISTINCT batch_id) AS batches
-FROM ({_KEYED_BRONZE}) GROUP BY k_api, k_email, k_app HAVING count(*) >= 2"""
-
-INGESTION_BATCH_STATS_SQL = f"""
-WITH keyed AS ({_KEYED_BRONZE}),
-first_seen AS (SELECT min(batch_id) AS batch_id FROM keyed GROUP BY k_api, k_email, k_app),
-new_keys AS (SELECT batch_id, count(*) AS new_keys FROM first_seen GROUP BY batch_id)
-SELECT b.batch_id, b.loaded_at, b.rows, b.distinct_keys, coalesce(n.new_keys, 0) AS new_keys
-FROM (SELECT batch_id, timezone('UTC', max(_ingestion_timestamp)) AS loaded_at, count(*) AS rows,
-             count(DISTINCT row(k_api, k_email, k_app)) AS distinct_keys
-      FROM keyed GROUP BY batch_id) b
-LEFT JOIN new_keys n USING (batch_id)"""
-
-LATE_RECORD_REPORT_SQL = f"""
-SELECT batch_id, count(*) AS rows,
-       count(*) FILTER (WHERE lateness > 7 * 86400000000) AS late_rows,
-       max(lateness) / 3600000000.0 AS max_lateness_hours
-FROM (SELECT batch_id, epoch_us(timezone('UTC', _ingestion_timestamp))
-             - epoch_us({_iso_timestamp('created_on')}) AS lateness
-      FROM application_records)
-GROUP BY batch_id"""
-
-TIMESTAMP_PARSE_AUDIT_SQL = f"""
-SELECT raw_text, {_iso_timestamp('raw_text')} AS parsed,
-       {_iso_timestamp('raw_text')} IS NOT NULL AS parsed_ok, count(*) AS occurrences
-FROM (SELECT created_on AS raw_text FROM application_records
-      UNION ALL SELECT updated_on FROM application_records)
-WHERE raw_text IS NOT NULL GROUP BY raw_text"""
-
-
-def _is_object(col: str) -> str:
-    return f"CASE WHEN json_valid({col}) THEN json_type({col}) = 'OBJECT' ELSE false END"
-
-
-QUARANTINE_BAD_RECORDS_SQL = f"""
-SELECT api_key_name, email, org, application_details, created_on, updated_on, batch_id, reasons
-FROM (SELECT *, list_filter([
-        CASE WHEN NOT {_is_object('application_details')} THEN 'bad_application' END,
-        CASE WHEN {_iso_timestamp('created_on')} IS NULL THEN 'bad_created_on' END,
-        CASE WHEN NOT {_is_object('org')} THEN 'bad_org' END,
-        CASE WHEN coalesce(trim(email, ' '), '') = '' THEN 'missing_email' END],
-        lambda x: x IS NOT NULL) AS reasons
-      FROM application_records)
-WHERE len(reasons) > 0"""
-
-# Unicode White_Space as an RE2 class.
-_WS = r"[\t\n\x{0B}\f\r \x{85}\p{Z}]"
-
-NEAR_DUPLICATE_KEYS_SQL = f"""
-SELECT norm_api_key_name, norm_email, norm_application_name,
-       count(DISTINCT row(k_api, k_email, k_app)) AS silver_keys, count(*) AS bronze_rows
-FROM (SELECT *,
-        lower(regexp_replace(k_api, '^{_WS}+|{_WS}+$', '', 'g')) AS norm_api_key_name,
-        lower(regexp_replace(k_email, '^{_WS}+|{_WS}+$', '', 'g')) AS norm_email,
-        lower(regexp_replace(k_app, '^{_WS}+|{_WS}+$', '', 'g')) AS norm_application_name
-      FROM ({_KEYED_BRONZE}))
-GROUP BY 1, 2, 3 HAVING count(DISTINCT row(k_api, k_email, k_app)) >= 2"""
-
-_NOT_TEXT = ["is_startup", "is_dpiit_certified", "is_interested_in_api_integration",
-             "created_on", "updated_on", "_ingestion_timestamp"]
-
-COLUMN_NULL_PROFILE_SQL = _with_silver(f"""
-, as_text AS (SELECT {', '.join(f'CAST({c} AS VARCHAR) AS {c}' for c in _SILVER_COLUMN_LIST.split(', '))}
-              FROM silver)
-, long AS (SELECT column_name, value FROM as_text UNPIVOT INCLUDE NULLS
-              (value FOR column_name IN ({_SILVER_COLUMN_LIST})))
-SELECT column_name, count(*) AS row_count, count(*) - count(value) AS null_count,
-       count(DISTINCT value) AS distinct_count,
-       CASE WHEN column_name IN ({', '.join(repr(c) for c in _NOT_TEXT)}) THEN NULL
-            ELSE count(*) FILTER (WHERE regexp_full_match(value, ' *')) END AS blank_count
-FROM long GROUP BY column_name""")
 
 # --------------------------------------------------------------------------
 # documents, latest batch, validation report, history
 
 
-def _silver_up_to(batch_filter: str) -> str:
-    """Silver rows of the bronze rows that pass ``batch_filter``."""
-    return SILVER_ROWS_SQL.replace("FROM application_records\n)",
-                                   f"FROM application_records WHERE {batch_filter}\n)")
-
-
-PARSE_ORG_FIELDS_SQL = f"""
-SELECT org, {', '.join(
-    f"{_flag_field('o', f)} AS {f}" if f in _ORG_FLAGS else f"{_text_field('o', f)} AS {f}"
-    for f in ["org_type", "org_name", "org_website", "org_address", "pincode", "state", "city",
-              "industry_type", "is_startup", "is_dpiit_certified",
-              "is_interested_in_api_integration", "gst"])}
-FROM (SELECT org, {_object_or_null('org')} AS o
-      FROM (SELECT DISTINCT org FROM application_records WHERE org IS NOT NULL))"""
-
-PARSE_APPLICATION_FIELDS_SQL = f"""
-SELECT application_details, {', '.join(f"{_text_field('a', f)} AS {f}" for f in _APP_TEXT)}
-FROM (SELECT application_details, {_object_or_null('application_details')} AS a
-      FROM (SELECT DISTINCT application_details FROM application_records
-            WHERE application_details IS NOT NULL))"""
-
-BRONZE_LATEST_BATCH_OVERWRITE_SQL = """
-SELECT api_key_name, email, org, application_details, created_on, updated_on, hackathon_details,
-       parikshan_application, plugin_details, batch_id,
-       timezone('UTC', _ingestion_timestamp) AS _ingestion_timestamp
-FROM application_records WHERE batch_id = (SELECT max(batch_id) FROM application_records)"""
-
-LAYER_VALIDATION_REPORT_SQL = _with_silver("""
-, counts AS (
-  SELECT 'bronze' AS t, count(*) AS n FROM application_records
-  UNION ALL SELECT 'silver', count(*) FROM silver
-  UNION ALL SELECT 'gold_service_domain', count(*) FROM (SELECT service_domain FROM silver GROUP BY 1)
-  UNION ALL SELECT 'gold_state', count(*) FROM (SELECT state FROM silver GROUP BY 1)
-  UNION ALL SELECT 'gold_organization', count(*) FROM (SELECT org_name FROM silver GROUP BY 1)
-  UNION ALL SELECT 'gold_usage_channel', count(*) FROM (SELECT usage_channel FROM silver GROUP BY 1)
-  UNION ALL SELECT 'gold_daily_trend', count(*) FROM (
-    SELECT CAST(created_on AS DATE) FROM silver WHERE created_on IS NOT NULL GROUP BY 1))
-, tables AS (SELECT * FROM (VALUES (1, 'bronze'), (2, 'silver'), (3, 'gold_service_domain'),
-             (4, 'gold_state'), (5, 'gold_organization'), (6, 'gold_usage_channel'),
-             (7, 'gold_daily_trend')) v(i, t))
-SELECT CAST(CASE WHEN i <= 2 THEN 2 * i - 1 + k ELSE 2 * i + k END AS INTEGER) AS step,
-       CASE k WHEN 0 THEN 'exists' ELSE 'non_empty' END AS check_name, t AS table_name,
-       CASE k WHEN 0 THEN 1 ELSE n END AS observed,
-       CASE k WHEN 0 THEN true ELSE n > 0 END AS passed
-FROM tables JOIN counts USING (t), (VALUES (0), (1)) w(k)
-UNION ALL
-SELECT 5, 'silver_not_larger', 'silver', b.n - s.n, b.n - s.n >= 0
-FROM counts b, counts s WHERE b.t = 'bronze' AND s.t = 'silver'""")
-
-GOLD_SNAPSHOT_DIFF_SQL = f"""
-WITH batches AS (SELECT DISTINCT batch_id FROM application_records ORDER BY batch_id DESC LIMIT 2),
-before AS (SELECT service_domain, count(*) AS n, count(DISTINCT email) AS u
-           FROM ({_silver_up_to("batch_id <= (SELECT min(batch_id) FROM batches)")})
-           GROUP BY service_domain),
-after AS (SELECT service_domain, count(*) AS n, count(DISTINCT email) AS u
-          FROM ({_silver_up_to("batch_id <= (SELECT max(batch_id) FROM batches)")})
-          GROUP BY service_domain)
-SELECT coalesce(b.service_domain, a.service_domain) AS service_domain,
-       coalesce(b.n, 0) AS total_before, coalesce(a.n, 0) AS total_after,
-       coalesce(b.u, 0) AS users_before, coalesce(a.u, 0) AS users_after,
-       coalesce(a.n, 0) - coalesce(b.n, 0) AS delta
-FROM before b FULL OUTER JOIN after a ON b.service_domain IS NOT DISTINCT FROM a.service_domain"""
-
-SILVER_CHANGE_HISTORY_SQL = f"""
-WITH parsed AS ({PARSED_RECORDS_SQL}),
-ordered AS (
-  SELECT api_key_name, email, application_name, service_domain, usage_channel, org_name, state,
-         _ingestion_timestamp,
-         lag(row(service_domain, usage_channel, org_name, state)) OVER w AS prev,
-         row_number() OVER w AS rn
-  FROM parsed
-  WINDOW w AS (PARTITION BY api_key_name, email, application_name
-               ORDER BY _ingestion_timestamp, updated_on ASC NULLS FIRST,
-                        created_on ASC NULLS FIRST,
-                        {', '.join(f'r_{c} DESC NULLS LAST' for c in _RAW)})),
-starts AS (
-  SELECT * FROM ordered
-  WHERE rn = 1 OR prev IS DISTINCT FROM row(service_domain, usage_channel, org_name, state))
-SELECT api_key_name, email, application_name, service_domain, usage_channel, org_name, state,
-       _ingestion_timestamp AS valid_from,
-       lead(_ingestion_timestamp) OVER (PARTITION BY api_key_name, email, application_name
-                                        ORDER BY rn) AS valid_to,
-       lead(_ingestion_timestamp) OVER (PARTITION BY api_key_name, email, application_name
-                                        ORDER BY rn) IS NULL AS is_current
-FROM starts"""

@@ -1,8 +1,8 @@
 """DuckDB SQL that states what the streaming jobs hold once every input row
 has been consumed: the same rows as their batch counterparts."""
 
-from tierline.plans.applications_sql import (DAILY_APPLICATION_TREND_SQL, LATE_RECORD_REPORT_SQL,
-                                             SILVER_ROWS_SQL)
+from tierline.plans.applications_sql import DAILY_APPLICATION_TREND_SQL, SILVER_ROWS_SQL
+from tierline.plans.audits_sql import LATE_RECORD_REPORT_SQL
 from tierline.plans.trips_sql import FARE_BY_PICKUP_ZIP_SQL
 
 STREAMING_SILVER_UPSERT_SQL = SILVER_ROWS_SQL
