@@ -147,7 +147,8 @@ def test_service_domain_classifier_fills_gaps(spark, sf001, silver):
 def test_trip_anomaly_flags_outliers(spark, sf001):
     scored = AN.trip_anomaly_detection(spark, sf001)
     glitch = scored.where("fare_amount = 99999.99").collect()
-    assert glitch and all(r.is_anomaly for r in glitch)
+    assert glitch and all(r.is_anomaly and "fare" in r.unusual_measures for r in glitch)
+    assert all(bool(r.unusual_measures) == r.is_anomaly for r in scored.limit(500).collect())
     share = scored.where("is_anomaly").count() / scored.count()
     assert share < 0.5
 

@@ -149,15 +149,20 @@ def trip_anomaly_scores(trips: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Robust z-scores of fare, distance and duration within the pickup zone.
 
     ``anomaly_score`` is the largest absolute z-score; a trip is flagged when
-    it exceeds ``threshold``.
+    it exceeds ``threshold``, and ``unusual_measures`` names the measures
+    that do.
     """
     duration = F.when(F.col("tpep_dropoff_datetime").isNotNull(), duration_minutes())
     scored = robust_scores(trips, "pickup_zip", {
         "fare": F.col("fare_amount"), "distance": F.col("trip_distance"), "duration": duration})
     score = F.greatest(F.abs("fare_z"), F.abs("distance_z"), F.abs("duration_z"))
+    unusual = F.array_compact(F.array(*[
+        F.when(F.abs(f"{m}_z") > threshold, F.lit(m)) for m in ("distance", "duration", "fare")]))
     return scored.withColumn("anomaly_score", score) \
         .withColumn("is_anomaly", F.coalesce(F.col("anomaly_score") > threshold, F.lit(False))) \
-        .select(*TRIP_COLUMNS, "fare_z", "distance_z", "duration_z", "anomaly_score", "is_anomaly")
+        .withColumn("unusual_measures", unusual) \
+        .select(*TRIP_COLUMNS, "fare_z", "distance_z", "duration_z", "anomaly_score", "is_anomaly",
+                "unusual_measures")
 
 
 def trip_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
