@@ -65,3 +65,43 @@ def test_trips_preview_cli(spark, tmp_path, sf0001):
                      spark=spark).collect()
     every = {tuple(r) for r in spark.read.parquet(f"{sf0001}/trips.parquet").collect()}
     assert len(shown) == 5 and all(tuple(r) in every for r in shown)
+
+
+def test_trend_without_dates_fails_validation(spark, tmp_store):
+    from tierline.operators.refine import refine
+    from tierline.plans import gold
+    from tierline.plans.validation import GOLD_TABLE_NAMES
+    from tierline.schemas import BRONZE_COLUMNS
+    # Made-up bronze rows whose creation times never parse.
+    rows = [("k", f"u{i}@x.test", '{"org_name": "A"}', '{"application_name": "App"}',
+             "01/03/2024", None, None, None, None, 1, None) for i in range(3)]
+    types = {"batch_id": "bigint", "_ingestion_timestamp": "timestamp"}
+    bronze = spark.createDataFrame(rows, ", ".join(f"{c} {types.get(c, 'string')}"
+                                                   for c in BRONZE_COLUMNS))
+    store = TableStore(spark, tmp_store)
+    store.write(bronze, "bronze", replace_schema=False)
+    silver = store.write(refine(store.read("bronze")), "silver")
+    gold.publish_gold(store, silver)
+    report = validation_report(store, "bronze", "silver", GOLD_TABLE_NAMES)
+    failed = [(r.check_name, r.table_name) for r in report.collect() if not r.passed]
+    assert failed == [("non_empty", "gold_daily_trend")]
+    with pytest.raises(ValidationError):
+        enforce(report)
+
+
+def test_strict_timestamps_and_missing_columns_fail(spark):
+    from pyspark.errors import AnalysisException
+
+    from tierline.operators.refine import refine
+    from tierline.schemas import BRONZE_COLUMNS
+    # A made-up bronze row with an RFC 1123 creation time.
+    row = ("k", "a@x.test", None, None, "Tue, 04 Mar 2025 10:22:11 GMT", None, None, None, None, 1,
+           None)
+    types = {"batch_id": "bigint", "_ingestion_timestamp": "timestamp"}
+    bronze = spark.createDataFrame([row], ", ".join(f"{c} {types.get(c, 'string')}"
+                                                    for c in BRONZE_COLUMNS))
+    assert refine(bronze).first().created_on is None
+    with pytest.raises(Exception, match="unparseable timestamp"):
+        refine(bronze, strict=True).collect()
+    with pytest.raises(AnalysisException):
+        refine(bronze.drop("org")).collect()
