@@ -206,18 +206,22 @@ def update_daily_trend(store: TableStore, batch: DataFrame) -> None:
     rewritten too), and the trend rows of those days are recomputed.
     """
     parsed = parse_records(batch)
-    keys = materialize(parsed.select(*KEY).distinct()
-                       .withColumn("key_bucket", key_bucket(DEFAULT_BUCKETS)))
+    # The batch's keys are reused several times; their lineage is one short
+    # step from the micro-batch, so a cache is enough.
+    keys = parsed.select(*KEY).distinct() \
+        .withColumn("key_bucket", key_bucket(DEFAULT_BUCKETS)).cache()
     buckets = [r["key_bucket"] for r in keys.select("key_bucket").distinct().collect()]
+    # The old survivors must be stored before the merge overwrites them.
     before = materialize(_dated_survivors(store, keys, buckets))
     merge_into_state(store, parsed, DEFAULT_BUCKETS)
     after = _dated_survivors(store, keys, buckets)
     delta = after.withColumn("n", F.lit(1)).unionByName(before.withColumn("n", F.lit(-1))) \
         .groupBy("application_date", "email").agg(F.sum("n").alias("n")) \
-        .where("n <> 0")
-    delta = materialize(delta)
+        .where("n <> 0").cache()
     days = [r["application_date"] for r in delta.select("application_date").distinct().collect()]
     if not days:
+        keys.unpersist()
+        delta.unpersist()
         return
     counts = delta
     if store.exists("day_user_counts"):
@@ -237,6 +241,8 @@ def update_daily_trend(store: TableStore, batch: DataFrame) -> None:
         kept = store.read("daily_trend").where(~F.col("application_date").isin(days))
         trend = kept.unionByName(fresh)
     store.write(trend, "daily_trend")
+    keys.unpersist()
+    delta.unpersist()
 
 
 def streaming_daily_trend(spark: SparkSession, data_dir: str, trigger_once: bool = True,
