@@ -99,7 +99,10 @@ def merge_into_state(store: TableStore, parsed: DataFrame, buckets: int = DEFAUL
         stored = store.read(STATE_TABLE).where(F.col("key_bucket").isin(touched))
         merged = stored.select(*incoming.columns).unionByName(incoming)
     survivors = materialize(keep_survivors(merged))
-    survivors.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+    # One writer per bucket: each bucket folder gets one file per merge
+    # instead of one from every task.
+    survivors.repartition("key_bucket").write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic") \
         .partitionBy("key_bucket").format(store.fmt).save(store.path(STATE_TABLE))
 
 

@@ -201,8 +201,8 @@ def update_daily_trend(store: TableStore, batch: DataFrame) -> None:
 
     Only the days of keys whose survivor changed are touched: the old and new
     survivors of the batch's keys give +1/-1 counts per (day, email), which
-    are added to a per-day count table (partitioned by day, rewriting only
-    the affected days; zero counts stay as markers so a day that empties is
+    are added to a count table (partitioned by month, rewriting only the
+    affected months; zero counts stay as markers so a day that empties is
     rewritten too), and the trend rows of those days are recomputed.
     """
     parsed = parse_records(batch)
@@ -223,15 +223,20 @@ def update_daily_trend(store: TableStore, batch: DataFrame) -> None:
         keys.unpersist()
         delta.unpersist()
         return
-    counts = delta
+    # The count table is partitioned by month ('yyyy-MM'), one file per month:
+    # a micro-batch rewrites only the months of the days it affects.
+    months = sorted({d[:7] for d in days})
+    counts = delta.withColumn("month", F.substring("application_date", 1, 7))
     if store.exists("day_user_counts"):
-        # Partition values read back as typed dates; the trend keeps day text.
-        stored = store.read("day_user_counts").select(
-            F.col("application_date").cast("string").alias("application_date"), "email", "n")
-        counts = stored.where(F.col("application_date").isin(days)).unionByName(delta)
-    counts = materialize(counts.groupBy("application_date", "email").agg(F.sum("n").alias("n")))
-    counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("application_date").format(store.fmt).save(store.path("day_user_counts"))
+        stored = store.read("day_user_counts").where(F.col("month").isin(months)).select(
+            "application_date", "email", "n", F.col("month").cast("string").alias("month"))
+        counts = stored.unionByName(counts)
+    counts = materialize(counts.groupBy("month", "application_date", "email")
+                         .agg(F.sum("n").alias("n")))
+    counts.repartition("month").write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("month") \
+        .format(store.fmt).save(store.path("day_user_counts"))
+    counts = counts.where(F.col("application_date").isin(days))
     fresh = counts.groupBy("application_date").agg(
         F.sum("n").cast("bigint").alias("total_applications"),
         F.count_if((F.col("n") > 0) & F.col("email").isNotNull()).alias("unique_users")) \
