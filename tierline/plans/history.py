@@ -87,7 +87,10 @@ def gold_snapshot_diff(spark: SparkSession, data_dir: str, before_batch: int | N
 def merge_into_state(store: TableStore, parsed: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
     """Upsert parsed rows (``parse_records`` output) into the silver state.
 
-    Only partitions of touched buckets are read and rewritten.
+    Only partitions of touched buckets are read and rewritten, each by one
+    task. ``buckets`` therefore sets both the write parallelism and the file
+    size: choose about one bucket per gigabyte of silver (64 suits small
+    tables; a multi-terabyte silver wants thousands).
     """
     state_cols = SILVER_COLUMNS + [RAW + f for f in RECORD_FIELDS]
     incoming = parsed.select(*state_cols).withColumn("key_bucket", key_bucket(buckets))
