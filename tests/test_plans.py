@@ -38,7 +38,9 @@ def test_aggregations_are_partial_before_the_shuffle(spark, sf0001):
 @pytest.mark.parametrize("query", [
     applications.daily_trend_kolkata, applications.rolling_7day_trend,
     applications.org_top_domain, audits.column_null_profile, audits.near_duplicate_keys,
-    trips.median_fare_by_zip, trips.hourly_trip_profile, analytics.trip_anomaly_detection,
+    applications.monthly_application_trend, applications.user_cohort_retention,
+    trips.median_fare_by_zip, trips.hourly_trip_profile, trips.fare_by_zip_daily,
+    analytics.trip_anomaly_detection,
     analytics.approx_fare_quantiles_by_zip,
 ])
 def test_no_python_in_the_plan(spark, sf0001, query):
