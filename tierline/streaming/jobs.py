@@ -136,12 +136,25 @@ def streaming_hourly_trips(spark: SparkSession, data_dir: str, trigger_once: boo
     return store.read("hourly_trips")
 
 
-def streaming_trip_dedup(spark: SparkSession, data_dir: str, trigger_once: bool = True) -> DataFrame:
+def streaming_trip_dedup(spark: SparkSession, data_dir: str, trigger_once: bool = True,
+                         allowed_lateness: str | None = None) -> DataFrame:
     """Pass each distinct trip (all six columns, nulls equal) once; rows seen
-    before are kept in the state store and dropped."""
-    job = StreamJob(spark, "trip_dedup", data_dir)
-    distinct = read_stream(spark, data_dir, "trips").select(*TRIP_COLUMNS) \
-        .dropDuplicates(TRIP_COLUMNS)
+    before are kept in the state store and dropped.
+
+    By default every distinct trip stays in the state, so a repeat is caught
+    however late it comes. ``allowed_lateness`` (e.g. "21 days") bounds the
+    state instead: trips are remembered for that long after their pickup time
+    (``dropDuplicatesWithinWatermark``), and a repeat arriving later passes
+    again.
+    """
+    # The two modes keep different state, so they checkpoint apart.
+    job = StreamJob(spark, "trip_dedup_bounded" if allowed_lateness else "trip_dedup", data_dir)
+    trips = read_stream(spark, data_dir, "trips").select(*TRIP_COLUMNS)
+    if allowed_lateness:
+        distinct = trips.withWatermark("tpep_pickup_datetime", allowed_lateness) \
+            .dropDuplicatesWithinWatermark(TRIP_COLUMNS)
+    else:
+        distinct = trips.dropDuplicates(TRIP_COLUMNS)
     store = job.store
     _run(distinct.writeStream.outputMode("append").foreachBatch(
         lambda batch, batch_id: _write_epoch(store, "distinct_trips", batch, batch_id)),
