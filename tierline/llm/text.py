@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20]] = True
+# White space and all other ASCII characters but letters and digits.
+NOT_WORD = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -92,15 +94,18 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
-def find_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Find the words of every text; ``lower`` turns A-Z into a-z first."""
+def find_words(texts: pa.Array, lower: bool = False, apart: np.ndarray = SPACE) -> Words:
+    """Find the words of every text; ``lower`` turns A-Z into a-z first.
+
+    ``apart`` tells for each byte whether it separates words.
+    """
     data, offsets = text_bytes(texts)
     if not len(data):
         empty = np.zeros(0, np.int64)
         return Words(data, empty, empty, np.zeros(len(offsets), np.int64))
     if lower:
         data = LOWER[data]
-    inside = ~SPACE[data]
+    inside = ~apart[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     last = inside.copy()
