@@ -211,6 +211,20 @@ def find_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def keep_first_of_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """Drop all but the smallest id of each group; rows that repeat it all but one.
+
+    Rows with a null id are kept, as none of them can be told from the others.
+    """
+    groups = find_groups(docs, words, percent)
+    extra = store(groups.where("doc_id != component_id").select("doc_id").distinct(), "copies")
+    left = docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    repeated = store(left.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1 and doc_id is not null")
+                     .select("doc_id"), "repeated")
+    once = left.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    return left.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents by near-equal sets of four-word runs."""
     return find_groups(read_input(spark, data_dir, "documents"))

@@ -152,7 +152,7 @@ def difference(model: Model, texts: pa.Array) -> np.ndarray:
 
 def apply(docs: DataFrame, model: Model, slope: float = 1.0, intercept: float = 0.0,
           logistic: bool = True) -> DataFrame:
-    """Add ``score`` to ``docs``; other columns must be ids or labels to keep."""
+    """Replace the texts of ``docs`` by their ``score``."""
     held = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,6 +169,19 @@ def apply(docs: DataFrame, model: Model, slope: float = 1.0, intercept: float =
     return docs.mapInArrow(run, schema)
 
 
+def keep_ordinary(docs: DataFrame, model: Model, slope: float, intercept: float) -> DataFrame:
+    """The documents (with a text and any columns) that score below one half."""
+    held = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text = batch.schema.get_field_index("text")
+            keep = [slope * difference(held.value, part.column("text")) + intercept < 0
+                    for part in text_slices([batch.select([text])])]
+            yield batch.filter(pa.array(np.concatenate([*keep, np.zeros(0, bool)])))
+    return docs.mapInArrow(run, docs.schema)
+
+
 def calibrate(values: np.ndarray, toxic: np.ndarray, share: float) -> tuple[float, float]:
     """Slope and intercept of a logistic curve, by Newton's method.
 
