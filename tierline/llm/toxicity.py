@@ -11,7 +11,7 @@ normalised by its length and mapped to a probability by a logistic curve that is
 fitted on labelled documents that neither model has seen.
 
 The models are fitted on at most ``per_class`` labelled documents of each
-class, which bounds their tables; an expression counts once per document.
+class, which bounds their tables.
 
 Null and empty texts have no evidence and get the score of a difference of 0;
 repeated rows are scored one by one. With labels of one class only, nothing can
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierline.llm.samples import labelled_sample, remainder
-from tierline.llm.text import NOT_WORD, find_words, text_slices
+from tierline.llm.text import NOT_WORD, find_words, mix, text_slices
 from tierline.session import materialize
 from tierline.sources.tables import read_input
 
@@ -68,20 +68,24 @@ def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def count_pairs(labelled: DataFrame) -> DataFrame:
-    """In how many documents (text, label) of each class two words are adjacent."""
+    """How often two words are adjacent in each class's documents (text, label).
+
+    A pair counts once for each different word before it, as in the lower orders
+    of the model; copies of one passage, however many, add nothing.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             first, second, bounds = word_pairs(part.column("text"))
-            keys, which = np.unique(first << WORD_BITS | second, return_inverse=True)
-            owner = np.repeat(np.arange(part.num_rows), np.diff(bounds))
-            once = np.unique(owner * len(keys) + which)
-            toxic = part.column("label").to_numpy(zero_copy_only=False)[once // max(len(keys), 1)] == 1
-            which = once % max(len(keys), 1)
-            yield pa.record_batch({
-                "pair": keys, "toxic": np.bincount(which[toxic], minlength=len(keys)),
-                "ordinary": np.bincount(which[~toxic], minlength=len(keys))})
-    found = labelled.select("text", "label").mapInArrow(run, "pair long, toxic long, ordinary long")
-    return found.groupBy("pair").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+            before = np.where(first > 0, np.concatenate([[0], first[:-1]])[:len(first)], 0)
+            pairs = first << WORD_BITS | second
+            toxic = np.repeat(part.column("label").to_numpy(zero_copy_only=False) == 1, np.diff(bounds))
+            keys = mix(pairs.view(np.uint64)) + (before.view(np.uint64) << np.uint64(1)) + toxic.astype(np.uint64)
+            kept = np.unique(keys, return_index=True)[1]
+            yield pa.record_batch({"pair": pairs[kept], "before": before[kept], "is_toxic": toxic[kept]})
+    found = labelled.select("text", "label").mapInArrow(run, "pair long, before long, is_toxic boolean")
+    different = found.groupBy("pair", "before").agg(
+        F.max("is_toxic").alias("toxic"), F.max(~F.col("is_toxic")).alias("ordinary"))
+    return different.groupBy("pair").agg(F.count_if("toxic").alias("toxic"), F.count_if("ordinary").alias("ordinary"))
 
 
 def tells(toxic_total: Column, ordinary_total: Column) -> Column:
