@@ -20,9 +20,19 @@ def parse_json_object(text: Column, schema: StructType) -> Column:
     non-object text (arrays included) give a struct whose fields are all null,
     so a bad document never drops its row.
     """
-    starts_as_object = F.regexp_like(text, F.lit(r"^\s*\{"))
-    return F.when(starts_as_object, F.from_json(text, schema)).otherwise(
-        F.lit(None).cast(schema))
+    return only_element(text, schema)
+
+
+def only_element(text: Column, kind: StructType | str) -> Column:
+    """Read JSON text as one value of the given type, or null.
+
+    The reader ignores what follows the first value. Reading the text as the
+    only element of a list makes trailing text malformed.
+    """
+    name = kind if isinstance(kind, str) else kind.simpleString()
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{name}>",
+                        {"allowSingleQuotes": "false"})
+    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
 
 
 def json_kind(text: Column) -> Column:
@@ -52,6 +62,9 @@ def is_json_object(text: Column) -> Column:
 
 
 def is_json_array_of_objects(text: Column) -> Column:
-    """True when the text is a JSON array whose every element is an object."""
-    elements = F.from_json(text, "array<variant>")
-    return F.forall(elements, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
+    """True when the text is a JSON array whose every element is an object.
+
+    Any size of text is read, and an object may repeat a key.
+    """
+    elements = only_element(text, "array<map<string,string>>")
+    return F.coalesce(F.forall(elements, lambda e: e.isNotNull()), F.lit(False))

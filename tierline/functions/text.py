@@ -30,4 +30,4 @@ def email_domain(email: Column) -> Column:
 
 def blank_text(col: Column) -> Column:
     """True for '' or text made only of U+0020 spaces."""
-    return F.regexp_like(col, F.lit("^ *$"))
+    return F.regexp_like(col, F.lit(r"^ *\z"))

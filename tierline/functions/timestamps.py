@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A date, or a date-time with 'T' or a space, seconds, an optional fraction
 # and an optional 'Z' or numeric offset.
 ISO_PATTERN = (r"^(\d{4}-\d{2}-\d{2})"
-               r"(?:[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)(Z|[+-]\d{2}(?::?\d{2})?)?)?$")
+               r"(?:[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)(Z|[+-]\d{2}(?::?\d{2})?)?)?\z")
 
 
 def parse_iso_timestamp(text: Column) -> Column:

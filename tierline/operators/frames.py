@@ -19,7 +19,7 @@ def stringify_nested(df: DataFrame) -> DataFrame:
     """Turn every struct, array or map column into JSON text; other columns,
     and nulls, are left as they are."""
     return df.select(*[
-        F.to_json(F.col(f.name)).alias(f.name)
+        F.to_json(F.col(f.name), {"ignoreNullFields": "false"}).alias(f.name)
         if isinstance(f.dataType, (StructType, ArrayType, MapType)) else F.col(f.name)
         for f in df.schema.fields])
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tierline.operators.frames import preview, sum_by
 from tierline.operators.summarize import top_n, utc_day
+from tierline.plans.applications import open_store
 from tierline.schemas import TRIP_COLUMNS
 from tierline.session import materialize
-from tierline.sources.tables import TableStore, read_input
+from tierline.sources.tables import read_input
 
 MICROS_PER_MINUTE = 60_000_000.0
 MICROS_PER_HOUR = 3_600_000_000
@@ -69,8 +70,7 @@ def fare_by_pickup_zip(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_tables_refresh(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Publish an unchanged copy of trips, then the fare-per-zone table built
     from that copy by name; both tables are overwritten."""
-    store = TableStore(spark, store_root) if store_root else \
-        TableStore.in_checkpoint_dir(spark, "trip_tables_refresh")
+    store = open_store(spark, store_root, "trip_tables_refresh", data_dir)
     store.write(load_trips(spark, data_dir), "trips_copy", replace_schema=True)
     return store.write(fare_totals(store.read("trips_copy")), "fare_by_pickup_zip",
                        replace_schema=True)
@@ -86,8 +86,7 @@ def trip_quality_quarantine(spark: SparkSession, data_dir: str,
                             store_root: str | None = None) -> DataFrame:
     """Trip rows with at least one reason, stored in their own table; the rest
     go to the clean trips table. Returns the quarantined rows."""
-    store = TableStore(spark, store_root) if store_root else \
-        TableStore.in_checkpoint_dir(spark, "trip_quality_quarantine")
+    store = open_store(spark, store_root, "trip_quality_quarantine", data_dir)
     checked = materialize(quality_reasons(load_trips(spark, data_dir).select(*TRIP_COLUMNS)))
     store.write(checked.where(F.size("reasons") == 0).drop("reasons"), "trips_clean")
     return store.write(checked.where(F.size("reasons") > 0), "trips_quarantine")
