@@ -91,7 +91,7 @@ def test_daily_trend_over_many_micro_batches(spark, data_root, tmp_path, fresh_c
     same(got, daily_trend_rollup(A.load_silver(spark, f"{data_root}/odd")))
     # Replaying a micro-batch's rows changes nothing.
     job = StreamJob(spark, "daily_trend", str(tmp_path / "in"))
-    update_daily_trend(job.store, bronze.where(F.col("batch_id") < 100))
+    update_daily_trend(job.store, bronze.where(F.col("batch_id") < 100), 1000)
     same(job.store.read("daily_trend"), got)
 
 
@@ -102,8 +102,3 @@ def test_silver_upsert_over_many_micro_batches(spark, data_root, tmp_path, fresh
     bronze.repartitionByRange(4, bronze.batch_id.desc()).write.parquet(str(folder))
     got = jobs.streaming_silver_upsert(spark, str(tmp_path / "in"), max_files_per_trigger=1)
     same(got, A.load_silver(spark, f"{data_root}/odd"))
-
-
-def test_trip_dedup_with_bounded_state(spark, sf0001, fresh_checkpoints):
-    got = jobs.streaming_trip_dedup(spark, sf0001, allowed_lateness="36500 days")
-    same(got, trips.trip_dedup(spark, sf0001).select(*TRIP_COLUMNS))

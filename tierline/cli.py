@@ -2,7 +2,7 @@
 
 ``python -m tierline.cli trips-preview --catalog C --schema S [--rows 5]``
 shows a few trips from table ``trips`` of schema ``S`` in catalog ``C``.
-When ``C`` is not a configured Spark catalog it is taken as a folder that
+When ``C`` is not a catalog of the session it is taken as a folder that
 holds one folder per schema, each holding the tables as parquet.
 """
 
@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierline.schemas import TRIP_COLUMNS
 from tierline.session import build_session
-from tierline.sources.tables import read_input
+from tierline.sources.tables import read_input, read_table
 
 
 def trips_table(spark: SparkSession, catalog: str, schema: str) -> DataFrame:
     """The trips table of ``catalog``.``schema``."""
-    if spark.conf.get(f"spark.sql.catalog.{catalog}", None):
-        return spark.table(f"{catalog}.{schema}.trips")
+    known = {c.name for c in spark.catalog.listCatalogs()}
+    if catalog in known or spark.conf.get(f"spark.sql.catalog.{catalog}", None):
+        return read_table(spark, "trips", catalog, schema)
     return read_input(spark, f"{catalog.rstrip('/')}/{schema}", "trips")
 
 

@@ -81,10 +81,10 @@ def publish_gold(store: TableStore, silver: DataFrame) -> dict[str, DataFrame]:
     """Overwrite all five gold tables; returns them read back from the store.
 
     The five writes are independent Spark jobs submitted from parallel
-    threads, so the cluster runs them side by side. Each table is replaced
-    on its own, so a failure leaves the others published.
+    threads, so the cluster runs them side by side. The tables change
+    together: a failure leaves all five as they were.
     """
-    with ThreadPoolExecutor(max_workers=len(ROLLUPS)) as pool:
+    with store.together(), ThreadPoolExecutor(max_workers=len(ROLLUPS)) as pool:
         futures = {name: pool.submit(publish_summary, store, silver, name) for name in ROLLUPS}
         return {name: future.result() for name, future in futures.items()}
 

@@ -4,8 +4,8 @@ slowly changing history (type 2).
 Incremental maintenance keeps a *silver state* table: the silver columns plus
 the raw record text the survivor rule compares, partitioned into key buckets
 (``key_bucket``). A merge reads only the buckets its new rows touch, picks
-survivors among stored and new rows, and overwrites just those partitions
-(dynamic partition overwrite). Because the survivor rule is a total order
+survivors among stored and new rows, and replaces just those partitions, in
+one commit with the load's number. Because the survivor rule is a total order
 that does not depend on arrival, merging loads one at a time, all at once, or
 again after a stop gives the same silver.
 """
@@ -19,12 +19,12 @@ from tierline.operators.refine import RAW, keep_survivors, parse_records, refine
 from tierline.plans.applications import load_bronze, open_store
 from tierline.plans.gold import service_domain_rollup
 from tierline.schemas import KEY, RECORD_FIELDS, SILVER_COLUMNS
-from tierline.session import materialize
 from tierline.sources.tables import TableStore
 
 STATE_TABLE = "silver_state"
-PROGRESS_TABLE = "silver_progress"
 DEFAULT_BUCKETS = 64
+# Pending loads merged in one commit while a backlog is worked off.
+BACKLOG_STEP = 200
 TRACKED = ["service_domain", "usage_channel", "org_name", "state"]
 
 
@@ -84,29 +84,32 @@ def gold_snapshot_diff(spark: SparkSession, data_dir: str, before_batch: int | N
 # incremental silver
 
 
+def state_buckets(store: TableStore, wanted: int = DEFAULT_BUCKETS) -> int:
+    """Key buckets of the stored silver state, or ``wanted`` for a new one."""
+    return store.mark("silver_buckets") or wanted
+
+
 def merge_into_state(store: TableStore, parsed: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
     """Upsert parsed rows (``parse_records`` output) into the silver state.
 
-    Only partitions of touched buckets are read and rewritten, each by one
-    task. ``buckets`` therefore sets both the write parallelism and the file
-    size: choose about one bucket per gigabyte of silver (64 suits small
-    tables; a multi-terabyte silver wants thousands).
+    Only partitions of touched buckets are read and rewritten. ``buckets`` sets
+    how much a small load rewrites: choose about one bucket per gigabyte of
+    silver. It is stored with the table, and only the first merge uses it. Large
+    buckets are written by several tasks.
     """
+    buckets = state_buckets(store, buckets)
     state_cols = SILVER_COLUMNS + [RAW + f for f in RECORD_FIELDS]
     incoming = parsed.select(*state_cols).withColumn("key_bucket", key_bucket(buckets))
-    touched = [r["key_bucket"] for r in incoming.select("key_bucket").distinct().collect()]
-    if not touched:
-        return
     merged = incoming
     if store.exists(STATE_TABLE):
+        touched = [r["key_bucket"] for r in incoming.select("key_bucket").distinct().collect()]
+        if not touched:
+            return
         stored = store.read(STATE_TABLE).where(F.col("key_bucket").isin(touched))
         merged = stored.select(*incoming.columns).unionByName(incoming)
-    survivors = materialize(keep_survivors(merged))
-    # One writer per bucket: each bucket folder gets one file per merge
-    # instead of one from every task.
-    survivors.repartition("key_bucket").write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("key_bucket").format(store.fmt).save(store.path(STATE_TABLE))
+    survivors = keep_survivors(merged).hint("rebalance", F.col("key_bucket"))
+    with store.together(silver_buckets=buckets):
+        store.replace_parts(survivors, STATE_TABLE, "key_bucket")
 
 
 def read_silver_state(store: TableStore) -> DataFrame:
@@ -115,36 +118,32 @@ def read_silver_state(store: TableStore) -> DataFrame:
 
 def applied_batch(store: TableStore) -> int | None:
     """Last load batch whose merge was committed, or None."""
-    if not store.exists(PROGRESS_TABLE):
-        return None
-    return store.read(PROGRESS_TABLE).agg(F.max("batch_id")).first()[0]
+    return store.mark("applied_batch")
 
 
-def merge_batches(store: TableStore, bronze: DataFrame, batches_per_commit: int | None = None,
+def merge_batches(store: TableStore, bronze: DataFrame, batches_per_commit: int = BACKLOG_STEP,
                   buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge every load batch not yet applied, in ascending batch_id.
 
-    Batches are merged ``batches_per_commit`` at a time (all pending ones by
-    default); after each merge the last applied batch_id is recorded, so a
-    stopped run resumes at the first unapplied batch, and reapplying a batch
-    changes nothing.
+    Batches are merged ``batches_per_commit`` at a time. Each commit also records
+    the last applied batch_id, so a stopped run resumes at the first unapplied
+    batch, and reapplying a batch changes nothing.
     """
     done = applied_batch(store)
     pending_rows = bronze if done is None else bronze.where(F.col("batch_id") > done)
     pending = [r["batch_id"] for r in
                pending_rows.select("batch_id").distinct().orderBy("batch_id").collect()]
-    step = batches_per_commit or max(len(pending), 1)
-    for start in range(0, len(pending), step):
-        chunk = pending[start:start + step]
+    for start in range(0, len(pending), batches_per_commit):
+        chunk = pending[start:start + batches_per_commit]
         rows = bronze.where(F.col("batch_id").between(chunk[0], chunk[-1]))
-        merge_into_state(store, parse_records(rows), buckets)
-        store.append(store.spark.createDataFrame([(chunk[-1],)], "batch_id bigint"),
-                     PROGRESS_TABLE)
+        with store.together(applied_batch=chunk[-1]):
+            merge_into_state(store, parse_records(rows), buckets)
+        store.drop_replaced()
     return read_silver_state(store)
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str, store_root: str | None = None,
-                             batches_per_commit: int | None = None) -> DataFrame:
+                             batches_per_commit: int = BACKLOG_STEP) -> DataFrame:
     """Maintain silver by merging each unapplied load batch; resumable."""
     store = open_store(spark, store_root, "silver_incremental_merge", data_dir)
     return merge_batches(store, load_bronze(spark, data_dir), batches_per_commit)
@@ -243,13 +242,11 @@ def silver_change_history(spark: SparkSession, data_dir: str,
     store = open_store(spark, store_root, "silver_change_history", data_dir)
     parsed = parse_records(load_bronze(spark, data_dir))
     table = "silver_history"
-    if store.exists(table):
-        last = store.read(table).agg(F.max("valid_from")).first()[0]
-        loaded_marker = store.read("history_progress").agg(F.max("loaded_to")).first()[0] \
-            if store.exists("history_progress") else last
-        parsed = parsed.where(F.col("_ingestion_timestamp") > F.lit(loaded_marker))
-    if parsed.limit(1).count() > 0:
-        merge_history(store, parsed, table)
-        marker = parsed.agg(F.max("_ingestion_timestamp").alias("loaded_to"))
-        store.append(marker, "history_progress")
+    merged_to = store.mark("history_merged_to")
+    if merged_to is not None:
+        parsed = parsed.where(F.col("_ingestion_timestamp") > F.timestamp_micros(F.lit(merged_to)))
+    newest = parsed.agg(F.max(F.unix_micros("_ingestion_timestamp"))).first()[0]
+    if newest is not None or not store.exists(table):
+        with store.together(history_merged_to=newest):
+            merge_history(store, parsed, table)
     return store.read(table)

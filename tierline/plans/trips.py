@@ -15,7 +15,6 @@ from tierline.operators.frames import preview, sum_by
 from tierline.operators.summarize import top_n, utc_day
 from tierline.plans.applications import open_store
 from tierline.schemas import TRIP_COLUMNS
-from tierline.session import materialize
 from tierline.sources.tables import read_input
 
 MICROS_PER_MINUTE = 60_000_000.0
@@ -71,9 +70,10 @@ def trip_tables_refresh(spark: SparkSession, data_dir: str, store_root: str | No
     """Publish an unchanged copy of trips, then the fare-per-zone table built
     from that copy by name; both tables are overwritten."""
     store = open_store(spark, store_root, "trip_tables_refresh", data_dir)
-    store.write(load_trips(spark, data_dir), "trips_copy", replace_schema=True)
-    return store.write(fare_totals(store.read("trips_copy")), "fare_by_pickup_zip",
-                       replace_schema=True)
+    with store.together():
+        store.write(load_trips(spark, data_dir), "trips_copy", replace_schema=True)
+        return store.write(fare_totals(store.read("trips_copy")), "fare_by_pickup_zip",
+                           replace_schema=True)
 
 
 def trips_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -87,9 +87,10 @@ def trip_quality_quarantine(spark: SparkSession, data_dir: str,
     """Trip rows with at least one reason, stored in their own table; the rest
     go to the clean trips table. Returns the quarantined rows."""
     store = open_store(spark, store_root, "trip_quality_quarantine", data_dir)
-    checked = materialize(quality_reasons(load_trips(spark, data_dir).select(*TRIP_COLUMNS)))
-    store.write(checked.where(F.size("reasons") == 0).drop("reasons"), "trips_clean")
-    return store.write(checked.where(F.size("reasons") > 0), "trips_quarantine")
+    checked = quality_reasons(load_trips(spark, data_dir).select(*TRIP_COLUMNS))
+    with store.together():
+        store.write(checked.where(F.size("reasons") == 0).drop("reasons"), "trips_clean")
+        return store.write(checked.where(F.size("reasons") > 0), "trips_quarantine")
 
 
 def trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,11 @@ so a restart resumes from the checkpoint with nothing lost or doubled:
   changed groups (update mode);
 * appended outputs go to a partition named after the micro-batch id, which
   a replayed micro-batch overwrites rather than duplicates;
-* silver upserts merge each micro-batch into the bucketed silver state.
+* silver upserts merge each micro-batch into the bucketed silver state;
+* the daily trend commits silver, counts and trend with the micro-batch id
+  and skips a micro-batch that it has committed before.
+
+A job's checkpoint and tables belong together: delete both or neither.
 
 ``trigger_once=True`` (the default) processes everything available and
 stops, which is how a scheduled run or a test drives the stream; pass False
@@ -29,11 +33,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tierline.operators.frames import stamp_ingestion, with_day
 from tierline.operators.refine import parse_records
 from tierline.plans.audits import lateness_by_batch
-from tierline.plans.history import (DEFAULT_BUCKETS, STATE_TABLE, key_bucket, merge_into_state,
-                                    read_silver_state)
+from tierline.plans.history import (STATE_TABLE, key_bucket, merge_into_state, read_silver_state,
+                                    state_buckets)
 from tierline.plans.trips import fare_totals
 from tierline.schemas import KEY, TRIP_COLUMNS
-from tierline.session import checkpoint_dir, materialize
+from tierline.session import checkpoint_dir
 from tierline.sources.responses import classify_responses, response_records
 from tierline.sources.tables import TableStore, input_path
 
@@ -78,14 +82,13 @@ def _run(writer, job: StreamJob, trigger_once: bool) -> StreamingQuery:
 
 def _replace_table(store: TableStore, name: str):
     def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").format(store.fmt).save(store.path(name))
+        store.write(batch, name)
+        store.drop_replaced()
     return write
 
 
 def _write_epoch(store: TableStore, name: str, batch: DataFrame, batch_id: int) -> None:
-    batch.withColumn("epoch", F.lit(batch_id)).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("epoch") \
-        .format(store.fmt).save(store.path(name))
+    store.replace_parts(batch.withColumn("epoch", F.lit(batch_id).cast("bigint")), name, "epoch")
 
 
 def _read_epochs(store: TableStore, name: str) -> DataFrame:
@@ -106,20 +109,16 @@ def streaming_fare_by_zip(spark: SparkSession, data_dir: str, trigger_once: bool
     return job.store.read("fare_by_zip")
 
 
-def streaming_hourly_trips(spark: SparkSession, data_dir: str, trigger_once: bool = True,
-                           allowed_lateness: str | None = None) -> DataFrame:
+def streaming_hourly_trips(spark: SparkSession, data_dir: str, trigger_once: bool = True) -> DataFrame:
     """Trips and fares per one-hour pickup window by event time; the changed
     windows of each micro-batch are upserted into the stored table.
 
     The state holds one small row per hour ever seen (under 9,000 a year),
-    so by default it is never evicted and any late row -- 20 days late or a
-    clock-reset pickup years back -- still counts. ``allowed_lateness``
-    (e.g. "21 days") sets a watermark that evicts older windows instead.
+    so it is never evicted and any late row -- 20 days late or a clock-reset
+    pickup years back -- still counts.
     """
     job = StreamJob(spark, "hourly_trips", data_dir)
     trips = read_stream(spark, data_dir, "trips")
-    if allowed_lateness:
-        trips = trips.withWatermark("tpep_pickup_datetime", allowed_lateness)
     hourly = trips.groupBy(F.window("tpep_pickup_datetime", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("total_fare")) \
         .select(F.col("w.start").alias("window_start"), "trips", "total_fare")
@@ -131,30 +130,22 @@ def streaming_hourly_trips(spark: SparkSession, data_dir: str, trigger_once: boo
                                                    "left_anti")
             batch = kept.unionByName(batch)
         store.write(batch, "hourly_trips")
+        store.drop_replaced()
 
     _run(hourly.writeStream.outputMode("update").foreachBatch(upsert), job, trigger_once)
     return store.read("hourly_trips")
 
 
-def streaming_trip_dedup(spark: SparkSession, data_dir: str, trigger_once: bool = True,
-                         allowed_lateness: str | None = None) -> DataFrame:
+def streaming_trip_dedup(spark: SparkSession, data_dir: str, trigger_once: bool = True) -> DataFrame:
     """Pass each distinct trip (all six columns, nulls equal) once; rows seen
     before are kept in the state store and dropped.
 
-    By default every distinct trip stays in the state, so a repeat is caught
-    however late it comes. ``allowed_lateness`` (e.g. "21 days") bounds the
-    state instead: trips are remembered for that long after their pickup time
-    (``dropDuplicatesWithinWatermark``), and a repeat arriving later passes
-    again.
+    Every distinct trip stays in the state, so a repeat is caught however late
+    it comes. The state spreads over all executors, on disk with RocksDB.
     """
-    # The two modes keep different state, so they checkpoint apart.
-    job = StreamJob(spark, "trip_dedup_bounded" if allowed_lateness else "trip_dedup", data_dir)
+    job = StreamJob(spark, "trip_dedup", data_dir)
     trips = read_stream(spark, data_dir, "trips").select(*TRIP_COLUMNS)
-    if allowed_lateness:
-        distinct = trips.withWatermark("tpep_pickup_datetime", allowed_lateness) \
-            .dropDuplicatesWithinWatermark(TRIP_COLUMNS)
-    else:
-        distinct = trips.dropDuplicates(TRIP_COLUMNS)
+    distinct = trips.dropDuplicates(TRIP_COLUMNS)
     store = job.store
     _run(distinct.writeStream.outputMode("append").foreachBatch(
         lambda batch, batch_id: _write_epoch(store, "distinct_trips", batch, batch_id)),
@@ -170,7 +161,7 @@ def streaming_late_record_monitor(spark: SparkSession, data_dir: str, trigger_on
                                   threshold_days: float = 7) -> DataFrame:
     """Per load batch: rows, rows landed more than ``threshold_days`` after
     creation, and the greatest lateness in hours, kept current."""
-    job = StreamJob(spark, "late_records", data_dir)
+    job = StreamJob(spark, f"late_records_{threshold_days:g}_days", data_dir)
     report = lateness_by_batch(read_stream(spark, data_dir, "application_records"),
                                threshold_days)
     _run(report.writeStream.outputMode("complete")
@@ -185,8 +176,12 @@ def streaming_silver_upsert(spark: SparkSession, data_dir: str, trigger_once: bo
     job = StreamJob(spark, "silver_upsert", data_dir)
     store = job.store
     bronze = read_stream(spark, data_dir, "application_records", max_files_per_trigger)
-    _run(bronze.writeStream.foreachBatch(
-        lambda batch, _id: merge_into_state(store, parse_records(batch))), job, trigger_once)
+
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        merge_into_state(store, parse_records(batch))
+        store.drop_replaced()
+
+    _run(bronze.writeStream.foreachBatch(merge), job, trigger_once)
     return read_silver_state(store)
 
 
@@ -209,24 +204,36 @@ def _dated_survivors(store: TableStore, keys: DataFrame, buckets: list[int]) ->
     return with_day(rows, "created_on", "application_date").select("application_date", "email")
 
 
-def update_daily_trend(store: TableStore, batch: DataFrame) -> None:
+def update_daily_trend(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     """Merge one micro-batch of bronze rows into silver and adjust the trend.
 
+    All tables change in one commit, which also records ``batch_id``; a
+    micro-batch already committed is skipped.
+
     Only the days of keys whose survivor changed are touched: the old and new
     survivors of the batch's keys give +1/-1 counts per (day, email), which
     are added to a count table (partitioned by month, rewriting only the
     affected months; zero counts stay as markers so a day that empties is
     rewritten too), and the trend rows of those days are recomputed.
     """
+    applied = store.mark("micro_batch")
+    if applied is not None and batch_id <= applied:
+        return
+    with store.together(micro_batch=batch_id):
+        _adjust_daily_trend(store, batch)
+    store.drop_replaced()
+
+
+def _adjust_daily_trend(store: TableStore, batch: DataFrame) -> None:
     parsed = parse_records(batch)
     # The batch's keys are reused several times; their lineage is one short
     # step from the micro-batch, so a cache is enough.
     keys = parsed.select(*KEY).distinct() \
-        .withColumn("key_bucket", key_bucket(DEFAULT_BUCKETS)).cache()
+        .withColumn("key_bucket", key_bucket(state_buckets(store))).cache()
     buckets = [r["key_bucket"] for r in keys.select("key_bucket").distinct().collect()]
-    # The old survivors must be stored before the merge overwrites them.
-    before = materialize(_dated_survivors(store, keys, buckets))
-    merge_into_state(store, parsed, DEFAULT_BUCKETS)
+    # This keeps reading the rows as they were before the merge.
+    before = _dated_survivors(store, keys, buckets)
+    merge_into_state(store, parsed)
     after = _dated_survivors(store, keys, buckets)
     delta = after.withColumn("n", F.lit(1)).unionByName(before.withColumn("n", F.lit(-1))) \
         .groupBy("application_date", "email").agg(F.sum("n").alias("n")) \
@@ -241,15 +248,11 @@ def update_daily_trend(store: TableStore, batch: DataFrame) -> None:
     months = sorted({d[:7] for d in days})
     counts = delta.withColumn("month", F.substring("application_date", 1, 7))
     if store.exists("day_user_counts"):
-        stored = store.read("day_user_counts").where(F.col("month").isin(months)).select(
-            "application_date", "email", "n", F.col("month").cast("string").alias("month"))
-        counts = stored.unionByName(counts)
-    counts = materialize(counts.groupBy("month", "application_date", "email")
-                         .agg(F.sum("n").alias("n")))
-    counts.repartition("month").write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("month") \
-        .format(store.fmt).save(store.path("day_user_counts"))
-    counts = counts.where(F.col("application_date").isin(days))
+        counts = store.read("day_user_counts").where(F.col("month").isin(months)).unionByName(counts)
+    counts = counts.groupBy("month", "application_date", "email").agg(F.sum("n").alias("n"))
+    store.replace_parts(counts.hint("rebalance", F.col("month")), "day_user_counts", "month")
+    counts = store.read("day_user_counts").where(
+        F.col("month").isin(months) & F.col("application_date").isin(days))
     fresh = counts.groupBy("application_date").agg(
         F.sum("n").cast("bigint").alias("total_applications"),
         F.count_if((F.col("n") > 0) & F.col("email").isNotNull()).alias("unique_users")) \
@@ -274,8 +277,8 @@ def streaming_daily_trend(spark: SparkSession, data_dir: str, trigger_once: bool
     job = StreamJob(spark, "daily_trend", data_dir)
     store = job.store
     bronze = read_stream(spark, data_dir, "application_records", max_files_per_trigger)
-    _run(bronze.writeStream.foreachBatch(lambda batch, _id: update_daily_trend(store, batch)),
-         job, trigger_once)
+    _run(bronze.writeStream.foreachBatch(
+        lambda batch, batch_id: update_daily_trend(store, batch, batch_id)), job, trigger_once)
     return store.read("daily_trend")
 
 
@@ -288,9 +291,10 @@ def streaming_bronze_ingest(spark: SparkSession, data_dir: str, trigger_once: bo
 
     def land(batch: DataFrame, batch_id: int) -> None:
         records = stamp_ingestion(response_records(batch))
-        _write_epoch(store, "bronze", records, batch_id)
         refused = classify_responses(batch).where(~F.col("accepted"))
-        _write_epoch(store, "refused_responses", refused, batch_id)
+        with store.together():
+            _write_epoch(store, "bronze", records, batch_id)
+            _write_epoch(store, "refused_responses", refused, batch_id)
 
     responses = read_stream(spark, data_dir, "api_responses")
     _run(responses.writeStream.foreachBatch(land), job, trigger_once)
