@@ -32,7 +32,9 @@ def only_element(text: Column, kind: StructType | str) -> Column:
     name = kind if isinstance(kind, str) else kind.simpleString()
     found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{name}>",
                         {"allowSingleQuotes": "false"})
-    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
+    # The lambda names the parsed list, so the text is parsed once for both uses.
+    only = F.transform(F.array(found), lambda e: F.when(F.size(e) == 1, F.get(e, F.lit(0))))
+    return F.get(only, F.lit(0))
 
 
 def json_kind(text: Column) -> Column:
