@@ -37,6 +37,18 @@ class Rule(NamedTuple):
     least: int = 1
 
 
+# What may stand between the lines of a key: line breaks, also escaped ones, and
+# the signs of quotes, comments and code.
+BETWEEN = r"(?:\\[nr]|[\x00-,./:-@\[-`{-\x7f]|-(?!----))*+"
+# A key from its first line to its last. Where the last line is missing, the key
+# ends with its base64 text. Possessive repeats keep long keys off Java's stack.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    rf"(?:{BETWEEN}(?:(?:Proc-Type|DEK-Info):[^\r\n\\]*+|[A-Za-z0-9+/]{{16,}}+={{0,2}}+))*+"
+    rf"(?:(?:{BETWEEN}[A-Za-z0-9+/]++)?+{BETWEEN}-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|{BETWEEN}[A-Za-z0-9+/]++={{1,2}}+"
+    r"|(?:\s|\\[nr])*+(?:(?<=[\r\n])|(?<=\\[nr]))[A-Za-z0-9+/]++(?=[\x20\t]*+(?:[\r\n\\]|$)))?+")
+
 BASE_RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
          2, 12),
@@ -44,7 +56,7 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{16,}"),
 )
 RULES = BASE_RULES + (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("code_host", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
 )
