@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tierline.llm import language, toxicity
@@ -61,3 +62,15 @@ def test_sample_is_bounded(spark):
     labels = spark.range(1000).select(F.col("id").alias("doc_id"), (F.col("id") % 4).alias("kind"))
     counts = labelled_sample(labels, "kind", 20).groupBy("label").count().collect()
     assert [r["count"] for r in counts] == [20] * 4
+
+
+def test_continuations_cover_all_documents(spark):
+    """Made-up texts without labels count for the backoff that both models share."""
+    labelled = spark.createDataFrame(
+        [(f"n{i} vile n{i + 1}" if i % 2 else f"n{i} kind n{i + 1}", i % 2) for i in range(200)], "text string, label int")
+    others = spark.createDataFrame([(f"m{i} vile" if i % 3 else None,) for i in range(900)], "text string")
+    counts = toxicity.count_continuations(spark.createDataFrame([("a b a b",), ("c b",), ("c b",)], "text string"))
+    assert sorted(r.types for r in counts.collect()) == [1, 2, 2]
+    few, many = (toxicity.fit(labelled, docs) for docs in (labelled, labelled.select("text").union(others)))
+    assert (few.words == many.words).all() and len(few.words)
+    assert not np.allclose(few.word_values, many.word_values)

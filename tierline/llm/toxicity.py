@@ -2,16 +2,16 @@
 
 One model is fitted to toxic documents and one to ordinary ones. Both are
 bigram models with absolute discounting, and both back off to the same
-continuation counts (after how many different words a word occurs in either
-class). An expression has a probability of its own in each model only where its
+continuation counts (after how many different words a word occurs in the whole
+corpus). An expression has a probability of its own in each model only where its
 counts tell the classes apart by a log-likelihood ratio test; a rare expression,
 or one that only reflects a class's share of some language or topic, has the
 shared one. A text's score is the difference of its two log-likelihoods,
 normalised by its length and mapped to a probability by a logistic curve that is
 fitted on labelled documents that neither model has seen.
 
-The models are fitted on at most ``per_class`` labelled documents of each
-class, which bounds their tables.
+The counts of each class come from at most ``per_class`` labelled documents of
+it, which bounds the models' tables; the continuation counts cover all documents.
 
 Null and empty texts have no evidence and get the score of a difference of 0;
 repeated rows are scored one by one. With labels of one class only, nothing can
@@ -46,6 +46,8 @@ LENGTH_POWER = 0.5
 # Words are known by 24 bits of their hash, so that a pair fits in 64 bits.
 WORD_BITS = 24
 CALIBRATION_FOLDS = 5
+# Different pairs that a task gathers before it passes them on.
+PAIRS_AT_ONCE = 1_000_000
 
 
 class Model(NamedTuple):
@@ -88,6 +90,21 @@ def count_pairs(labelled: DataFrame) -> DataFrame:
     return different.groupBy("pair").agg(F.count_if("toxic").alias("toxic"), F.count_if("ordinary").alias("ordinary"))
 
 
+def count_continuations(docs: DataFrame) -> DataFrame:
+    """After how many different words each word occurs in documents (text)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(0, np.int64)
+        for part in text_slices(batches):
+            first, second, _ = word_pairs(part.column("text"))
+            seen = np.union1d(seen, first << WORD_BITS | second)
+            if len(seen) >= PAIRS_AT_ONCE:
+                yield pa.record_batch({"pair": seen})
+                seen = seen[:0]
+        yield pa.record_batch({"pair": seen})
+    pairs = docs.select("text").mapInArrow(run, "pair long").distinct()
+    return pairs.groupBy((F.col("pair") % (1 << WORD_BITS)).alias("second")).agg(F.count("*").alias("types"))
+
+
 def tells(toxic_total: Column, ordinary_total: Column) -> Column:
     """Whether ``toxic`` and ``ordinary`` differ from what the totals predict."""
     both, total = F.col("toxic") + F.col("ordinary"), toxic_total + ordinary_total
@@ -97,8 +114,13 @@ def tells(toxic_total: Column, ordinary_total: Column) -> Column:
     return 2 * (part(F.col("toxic"), toxic_total) + part(F.col("ordinary"), ordinary_total)) >= TELLING
 
 
-def fit(labelled: DataFrame) -> Model:
-    """Fit both models to documents (text, label), where label 1 is toxic."""
+def fit(labelled: DataFrame, docs: DataFrame) -> Model:
+    """Fit both models to documents (text, label), where label 1 is toxic.
+
+    ``docs`` (text) is the whole corpus, which holds the labelled documents.
+    """
+    continuations = materialize(count_continuations(docs))
+    all_types = continuations.agg(F.sum("types")).first()[0] or 1
     pairs = materialize(count_pairs(labelled).withColumns({
         "first": F.shiftright("pair", WORD_BITS), "second": F.col("pair") % (1 << WORD_BITS)}))
     sums = [F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"), F.count("*").alias("types")]
@@ -114,21 +136,22 @@ def fit(labelled: DataFrame) -> Model:
     # A word counts once for each different word before it, so that copies of one
     # passage add nothing.
     words = pairs.groupBy("second").agg(F.count_if(F.col("toxic") > 0).alias("toxic"),
-                                        F.count_if(F.col("ordinary") > 0).alias("ordinary"), F.count("*").alias("types"))
+                                        F.count_if(F.col("ordinary") > 0).alias("ordinary"))
     toxic_types, ordinary_types = (x or 1 for x in words.agg(F.sum("toxic"), F.sum("ordinary")).first())
-    telling = words.where(tells(F.lit(toxic_types), F.lit(ordinary_types))).orderBy("second").toArrow().to_pandas()
+    telling = (words.where(tells(F.lit(toxic_types), F.lit(ordinary_types)))
+               .join(continuations, "second").orderBy("second").toArrow().to_pandas())
     contexts = pairs.groupBy("first").agg(F.sum("toxic").alias("in_toxic"), F.sum("ordinary").alias("in_ordinary"))
     # The test needs several documents, so most pairs go before the join.
     several = pairs.where(F.col("toxic") + F.col("ordinary") > 2)
     kept = (several.join(contexts, "first").where(tells(F.col("in_toxic"), F.col("in_ordinary")))
-            .join(words.select("second", "types"), "second").orderBy("pair").toArrow().to_pandas())
+            .join(continuations, "second").orderBy("pair").toArrow().to_pandas())
     return Model(
         kept["pair"].to_numpy(np.int64),
         difference(kept["toxic"].to_numpy(), kept["ordinary"].to_numpy(), kept["in_toxic"].to_numpy(),
-                   kept["in_ordinary"].to_numpy(), kept["types"].to_numpy() / types),
+                   kept["in_ordinary"].to_numpy(), kept["types"].to_numpy() / all_types),
         telling["second"].to_numpy(np.int64),
         difference(telling["toxic"].to_numpy(), telling["ordinary"].to_numpy(), toxic_types, ordinary_types,
-                   telling["types"].to_numpy() / types))
+                   telling["types"].to_numpy() / all_types))
 
 
 def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default) -> np.ndarray:
@@ -213,7 +236,7 @@ def learn(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> dic
     labelled = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
                            .dropDuplicates(["text"]))
     held = remainder(F.concat(F.lit("calibrate"), F.col("doc_id").cast("string")), CALIBRATION_FOLDS) == 0
-    model = fit(labelled.where(~held))
+    model = fit(labelled.where(~held), docs)
     scored = apply(labelled.where(held).select("text", "label"), model, logistic=False).toArrow().to_pandas()
     toxic = scored["label"].to_numpy() == 1
     if toxic.all() or not toxic.any():
