@@ -67,7 +67,7 @@ def expected(texts):
 
 def test_links_of_large_groups(monkeypatch):
     tools = Tokenizers(*(open(name, "rb").read() for name in FILES))
-    groups = Groups(*tools.cut([text or "" for text in ODD_TEXTS]))
+    groups = Groups(*tools.cut([f" {text}" for text in ODD_TEXTS]))
     listed = groups.links()
     monkeypatch.setattr(alignment, "LISTED_LINKS", 1)
     for one, other in zip(listed, groups.links()):

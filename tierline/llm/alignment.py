@@ -27,6 +27,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -48,6 +49,10 @@ from tierline.sources.tables import read_input
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # The faster of two readers of the byte-level file fails on this much white space in a row.
 LONG_GAP = 10_000
+# All white space that the pattern above knows.
+SPACES = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# Characters of words that a worker remembers before it starts anew.
+REMEMBERED = 8_000_000
 PARTS = 256
 RUN_BYTES = 4 << 20
 # Ids and documents of a run share 64 bits.
@@ -117,36 +122,29 @@ class Tokenizers:
         tokenizer.encode_special_tokens = True
         return tokenizer.encode(text, add_special_tokens=False).ids
 
+    def encode_second(self, texts: list[str]) -> Iterator[list[int]]:
+        """Ids by the piece model, which puts a space before what it is given."""
+        found = self.second.encode([t.removeprefix(" ") for t in texts], num_threads=1)
+        return (ids if text.startswith(" ") else ids[1:] for text, ids in zip(texts, found))
+
     def cut(self, texts: list[str]) -> tuple[Cut, Cut, np.ndarray]:
         """Tokens of all texts, and where each text ends (its start, if it has none)."""
         firsts, seconds, sizes = [], [], []
-        for text, second in zip(texts, self.second.encode(texts, num_threads=1)):
-            spaced = " " + text
-            first = self.encode_first(spaced) if text else []
-            data = spaced.encode()
-            same = bool(text) and (b"".join(map(self.first_bytes.__getitem__, first)) == data
-                                   == b"".join(map(self.second_bytes.__getitem__, second)))
+        for text, second in zip(texts, self.encode_second(texts)):
+            first = self.encode_first(text)
+            data = text.encode()
+            same = (b"".join(map(self.first_bytes.__getitem__, first)) == data
+                    == b"".join(map(self.second_bytes.__getitem__, second)))
             firsts.append(first if same else [])
             seconds.append(second if same else [])
             sizes.append(len(data) if same else 0)
         cuts = []
         for found, lengths in zip((firsts, seconds), self.lengths):
-            ids = np.fromiter((i for x in found for i in x), np.int64, sum(map(len, found)))
+            ids = np.fromiter(chain.from_iterable(found), np.int64, sum(map(len, found)))
             cuts.append(Cut(ids, np.cumsum(lengths[ids])))
         return cuts[0], cuts[1], np.cumsum(sizes)
 
 
-_LOADED: dict[int, Tokenizers] = {}
-
-
-def load(files: tuple[bytes, bytes]) -> Tokenizers:
-    """This worker's tokenizers, kept from one task to the next."""
-    if hash(files) not in _LOADED:
-        _LOADED.clear()
-        _LOADED[hash(files)] = Tokenizers(*files)
-    return _LOADED[hash(files)]
-
-
 class Groups:
     """The groups of some texts; group g has first tokens a[g] to a[g + 1], and so on."""
 
@@ -191,6 +189,96 @@ class Groups:
         return keys, times
 
 
+class AlignedWords:
+    """Groups of texts, put together from those of their words, which are remembered.
+
+    No token of either tokenizer goes on from a word into the white space after it, so a
+    word with the white space before it has the same groups in every text.
+    """
+
+    def __init__(self, byte_level: bytes, pieces: bytes):
+        self.tools = Tokenizers(byte_level, pieces)
+        self.word = re.compile(rf"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
+        pieces_of = map(self.tools.second.id_to_piece, range(len(self.tools.second_bytes)))
+        inner = set(chain.from_iterable(re.sub("^▁+|^.", "", piece) for piece in pieces_of))
+        # White space that some piece joins to a word before it; texts that hold it are taken whole.
+        self.joining = [c for c in inner if re.match(rf"[▁{SPACES}]", c)]
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.size = 0
+        self.written: list[bytes] = []
+        # Rows: first tokens, second tokens, groups, links, first entry in links, entries there.
+        self.counts = np.zeros((6, 0), np.int64)
+        self.pairs, self.times = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def learn(self, words: list[str]) -> None:
+        groups = Groups(*self.tools.cut(words))
+        a, b = groups.a[groups.texts], groups.b[groups.texts]
+        names = groups.written(self.tools.names, (len(self.tools.first_bytes), len(self.tools.second_bytes)))
+        self.written += [b"".join(names[s:e]) for s, e in zip((a + b).tolist(), (a + b)[1:].tolist())]
+        n_links = np.bincount(groups.owner, np.diff(groups.a) * np.diff(groups.b), len(words)).astype(np.int64)
+        keys, times = groups.links()
+        owner = (keys & np.uint64((1 << DOC_BITS) - 1)).astype(np.int64)
+        order = np.argsort(owner, kind="stable")
+        entries = np.bincount(owner, minlength=len(words))
+        self.counts = np.hstack([self.counts, [
+            np.diff(a), np.diff(b), np.diff(groups.texts), n_links, len(self.pairs) + np.cumsum(entries) - entries, entries]])
+        self.pairs = np.concatenate([self.pairs, (keys >> np.uint64(DOC_BITS)).astype(np.int64)[order]])
+        self.times = np.concatenate([self.times, times[order]])
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.size += sum(map(len, words))
+
+    def words(self, text: str) -> list[str]:
+        if any(c.replace("▁", " ") in text for c in self.joining):
+            return [text]
+        return self.word.findall(text)
+
+    def align(self, texts: list[str]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
+        """Counts of each text (tokens, groups, links), digests of their groups, and their links.
+
+        Links are different (first id, second id, text) in one number, sorted, and how often
+        each occurs.
+        """
+        if self.size > REMEMBERED:
+            self.forget()
+        words = [self.words(" " + text) if text else [] for text in texts]
+        new = [word for word in dict.fromkeys(chain.from_iterable(words)) if word not in self.known]
+        if new:
+            self.learn(new)
+        numbers = [list(map(self.known.__getitem__, found)) for found in words]
+        # A text with a word that a tokenizer changes has no tokens at all.
+        numbers = [found if all(map(self.written.__getitem__, found)) else [] for found in numbers]
+        digests = [hashlib.sha256(b"".join(map(self.written.__getitem__, found))[:-1]).hexdigest() if found else ""
+                   for found in numbers]
+        sizes = np.fromiter(map(len, numbers), np.int64, len(numbers))
+        which = np.fromiter(chain.from_iterable(numbers), np.int64, sizes.sum())
+        owner = np.repeat(np.arange(len(texts)), sizes)
+        # A word that a text repeats is taken once, with its number of times.
+        words_of_texts, often = np.unique(owner << 32 | which, return_counts=True)
+        owner, which = words_of_texts >> 32, words_of_texts & 0xFFFFFFFF
+        *totals, begins, entries = self.counts[:, which]
+        counts = np.array([np.bincount(owner, often * n, len(texts)) for n in totals]).astype(np.int64)
+        at = np.arange(entries.sum()) + np.repeat(begins - (np.cumsum(entries) - entries), entries)
+        keys = self.pairs[at].astype(np.uint64) << np.uint64(DOC_BITS) | np.repeat(owner, entries).astype(np.uint64)
+        order = np.argsort(keys)
+        keys, starts = np.unique(keys[order], return_index=True)
+        times = (self.times[at] * np.repeat(often, entries))[order]
+        return counts, digests, keys, np.add.reduceat(times, starts) if len(keys) else times
+
+
+_LOADED: dict[int, AlignedWords] = {}
+
+
+def load(files: tuple[bytes, bytes]) -> AlignedWords:
+    """This worker's tokenizers and words, kept from one task to the next."""
+    if hash(files) not in _LOADED:
+        _LOADED.clear()
+        _LOADED[hash(files)] = AlignedWords(*files)
+    return _LOADED[hash(files)]
+
+
 def link_key(a: np.ndarray, b: np.ndarray, text: np.ndarray) -> np.ndarray:
     return (a << ID_BITS | b).astype(np.uint64) << np.uint64(DOC_BITS) | np.asarray(text).astype(np.uint64)
 
@@ -198,7 +286,7 @@ def link_key(a: np.ndarray, b: np.ndarray, text: np.ndarray) -> np.ndarray:
 def squeeze(values: np.ndarray) -> bytes:
     """Compress whole numbers: the smallest type that holds them, equal bytes side by side."""
     small = values.astype(np.min_scalar_type(int(values.max(initial=0))))
-    data = small.view(np.uint8).reshape(len(small), -1).T.tobytes()
+    data = small.view(np.uint8).reshape(len(small), small.itemsize).T.tobytes()
     return bytes([small.itemsize]) + zstandard.compress(data, 1)
 
 
@@ -220,16 +308,9 @@ def make_runs(docs: DataFrame, byte_level: str, pieces: str, parts: int) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tools = load(files.value)
-        sizes = len(tools.first_bytes), len(tools.second_bytes)
         number = TaskContext.get().partitionId() << 32
         for part in text_slices(batches, max_bytes=RUN_BYTES):
-            groups = Groups(*tools.cut(part.column("text").to_pylist()))
-            bounds = groups.a[groups.texts], groups.b[groups.texts]
-            written = groups.written(tools.names, sizes)
-            digests = [hashlib.sha256(b"".join(written[s:e])[:-1]).hexdigest() if e > s else ""
-                       for s, e in zip((bounds[0] + bounds[1]).tolist(), (bounds[0] + bounds[1])[1:].tolist())]
-            n_links = np.bincount(groups.owner, np.diff(groups.a) * np.diff(groups.b), part.num_rows)
-            keys, times = groups.links()
+            counts, digests, keys, times = tools.align(part.column("text").to_pylist())
             pairs, starts = np.unique(keys >> np.uint64(DOC_BITS), return_index=True)
             pairs, pair_docs = pairs.astype(np.int64), np.diff(np.append(starts, len(keys)))
             order, cuts = by_digit(pairs, parts)
@@ -237,8 +318,7 @@ def make_runs(docs: DataFrame, byte_level: str, pieces: str, parts: int) -> Data
                 "run": number, "texts": squeeze(keys & np.uint64((1 << DOC_BITS) - 1)), "times": squeeze(times),
                 "pairs": [squeeze(np.diff(x, prepend=0)) for x in np.split(pairs[order], cuts)],
                 "pair_docs": [squeeze(x) for x in np.split(pair_docs[order], cuts)],
-                "n_a": np.diff(bounds[0]), "n_b": np.diff(bounds[1]), "n_groups": np.diff(groups.texts),
-                "n_links": n_links.astype(np.int64), "groups_sha256": digests}
+                **dict(zip(COUNTS, counts)), "groups_sha256": digests}
             ids = part.column("doc_id")
             yield pa.RecordBatch.from_arrays(
                 [pa.array([row[name]]) for name in names]
@@ -357,7 +437,8 @@ def token_groups(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, max_bytes=RUN_BYTES):
-            groups = Groups(*load(files.value).cut(part.column("text").to_pylist()))
+            texts = part.column("text").to_pylist()
+            groups = Groups(*load(files.value).tools.cut([" " + text if text else "" for text in texts]))
             columns = [part.column("doc_id")]
             for cut, bounds in ((groups.first, groups.a), (groups.second, groups.b)):
                 starts = bounds[groups.texts]
