@@ -125,7 +125,9 @@ class Tokenizers:
     def encode_second(self, texts: list[str]) -> Iterator[list[int]]:
         """Ids by the piece model, which puts a space before what it is given."""
         found = self.second.encode([t.removeprefix(" ") for t in texts], num_threads=1)
-        return (ids if text.startswith(" ") else ids[1:] for text, ids in zip(texts, found))
+        # It gives nothing for an empty text, so a lone space is looked up.
+        lone = [self.second.piece_to_id("▁")]
+        return (lone if text == " " else ids if text.startswith(" ") else ids[1:] for text, ids in zip(texts, found))
 
     def cut(self, texts: list[str]) -> tuple[Cut, Cut, np.ndarray]:
         """Tokens of all texts, and where each text ends (its start, if it has none)."""
