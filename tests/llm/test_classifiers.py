@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tierline.llm import language, toxicity
@@ -69,8 +70,23 @@ def test_continuations_cover_all_documents(spark):
     labelled = spark.createDataFrame(
         [(f"n{i} vile n{i + 1}" if i % 2 else f"n{i} kind n{i + 1}", i % 2) for i in range(200)], "text string, label int")
     others = spark.createDataFrame([(f"m{i} vile" if i % 3 else None,) for i in range(900)], "text string")
-    counts = toxicity.count_continuations(spark.createDataFrame([("a b a b",), ("c b",), ("c b",)], "text string"))
+    texts = pa.array(["a b a b", "c b", "c b"], pa.large_string())
+    wanted = np.unique(toxicity.word_pairs(texts)[1])
+    counts, _ = toxicity.count_continuations(spark.createDataFrame(pa.table({"text": texts.cast(pa.string())})), wanted)
     assert sorted(r.types for r in counts.collect()) == [1, 2, 2]
+    _, pairs = toxicity.count_continuations(spark.range(200_000).selectExpr("concat('a', id, ' b', id) as text"), wanted)
+    assert abs(pairs / 400_000 - 1) < 0.06
     few, many = (toxicity.fit(labelled, docs) for docs in (labelled, labelled.select("text").union(others)))
     assert (few.words == many.words).all() and len(few.words)
     assert not np.allclose(few.word_values, many.word_values)
+
+
+def test_ten_toxic_labels_give_a_working_model(spark):
+    """Made-up texts in which one word marks the few toxic ones."""
+    texts = [(i, f"n{i} the n{i * 7 % 400} of n{i * 3 % 400}" + (" vile man vile dog" if i % 40 == 0 else " good"))
+             for i in range(400)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 40 == 0).cast("int").alias("toxic"))
+    for few in (labels, labels.where("toxic = 0 or doc_id < 100")):
+        scores = {r.doc_id: r.score for r in toxicity.apply(docs, **toxicity.learn(docs, few)).collect()}
+        assert all((scores[i] >= 0.5) == (i % 40 == 0) for i in scores)

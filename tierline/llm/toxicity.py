@@ -11,7 +11,8 @@ normalised by its length and mapped to a probability by a logistic curve that is
 fitted on labelled documents that neither model has seen.
 
 The counts of each class come from at most ``per_class`` labelled documents of
-it, which bounds the models' tables; the continuation counts cover all documents.
+it, which bounds the models' tables; the continuation counts of the words that the
+models keep cover all documents.
 
 Null and empty texts have no evidence and get the score of a difference of 0;
 repeated rows are scored one by one. With labels of one class only, nothing can
@@ -46,6 +47,8 @@ LENGTH_POWER = 0.5
 # Words are known by 24 bits of their hash, so that a pair fits in 64 bits.
 WORD_BITS = 24
 CALIBRATION_FOLDS = 5
+# One in so many word pairs is counted to estimate the number of all.
+SPARSE = np.uint64(64)
 # Different pairs that a task gathers before it passes them on.
 PAIRS_AT_ONCE = 1_000_000
 
@@ -90,19 +93,30 @@ def count_pairs(labelled: DataFrame) -> DataFrame:
     return different.groupBy("pair").agg(F.count_if("toxic").alias("toxic"), F.count_if("ordinary").alias("ordinary"))
 
 
-def count_continuations(docs: DataFrame) -> DataFrame:
-    """After how many different words each word occurs in documents (text)."""
+def count_continuations(docs: DataFrame, wanted: np.ndarray) -> tuple[DataFrame, int]:
+    """After how many different words each ``wanted`` word occurs in documents (text).
+
+    Also estimates the number of different word pairs in all documents: one in ``SPARSE``
+    pairs, told by its hash, is counted and stands for the others. With n pairs the error
+    is about sqrt(SPARSE / n), under 1% from a million pairs on.
+    """
+    held = docs.sparkSession.sparkContext.broadcast(np.sort(wanted))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.int64)
         for part in text_slices(batches):
             first, second, _ = word_pairs(part.column("text"))
-            seen = np.union1d(seen, first << WORD_BITS | second)
+            pairs = first << WORD_BITS | second
+            counted = look_up(held.value, np.ones(len(held.value)), second, 0.0) > 0
+            seen = np.union1d(seen, pairs[counted | (mix(pairs.view(np.uint64)) % SPARSE == 0)])
             if len(seen) >= PAIRS_AT_ONCE:
-                yield pa.record_batch({"pair": seen})
+                yield pa.record_batch({"pair": seen, "sparse": mix(seen.view(np.uint64)) % SPARSE == 0})
                 seen = seen[:0]
-        yield pa.record_batch({"pair": seen})
-    pairs = docs.select("text").mapInArrow(run, "pair long").distinct()
-    return pairs.groupBy((F.col("pair") % (1 << WORD_BITS)).alias("second")).agg(F.count("*").alias("types"))
+        yield pa.record_batch({"pair": seen, "sparse": mix(seen.view(np.uint64)) % SPARSE == 0})
+    pairs = docs.select("text").mapInArrow(run, "pair long, sparse boolean").distinct()
+    words = materialize(pairs.groupBy((F.col("pair") % (1 << WORD_BITS)).alias("second")).agg(
+        F.count("*").alias("types"), F.count_if("sparse").alias("sparse")))
+    return words.drop("sparse"), int(SPARSE) * (words.agg(F.sum("sparse")).first()[0] or 0)
 
 
 def tells(toxic_total: Column, ordinary_total: Column) -> Column:
@@ -119,39 +133,39 @@ def fit(labelled: DataFrame, docs: DataFrame) -> Model:
 
     ``docs`` (text) is the whole corpus, which holds the labelled documents.
     """
-    continuations = materialize(count_continuations(docs))
-    all_types = continuations.agg(F.sum("types")).first()[0] or 1
     pairs = materialize(count_pairs(labelled).withColumns({
         "first": F.shiftright("pair", WORD_BITS), "second": F.col("pair") % (1 << WORD_BITS)}))
-    sums = [F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"), F.count("*").alias("types")]
-    toxic_total, ordinary_total, types = (x or 1 for x in pairs.agg(*sums).first())
-    backoff = DISCOUNT * types / (toxic_total + ordinary_total)
-
-    def difference(toxic, ordinary, in_toxic, in_ordinary, shared):
-        """Logarithm of the ratio of two discounted estimates with one backoff."""
-        value = (np.log(np.maximum(toxic - DISCOUNT, 0) / np.maximum(in_toxic, 1) + backoff * shared)
-                 - np.log(np.maximum(ordinary - DISCOUNT, 0) / np.maximum(in_ordinary, 1) + backoff * shared))
-        return np.where(np.abs(value) >= LEAST_DIFFERENCE, value, 0.0)
-
     # A word counts once for each different word before it, so that copies of one
     # passage add nothing.
     words = pairs.groupBy("second").agg(F.count_if(F.col("toxic") > 0).alias("toxic"),
                                         F.count_if(F.col("ordinary") > 0).alias("ordinary"))
-    toxic_types, ordinary_types = (x or 1 for x in words.agg(F.sum("toxic"), F.sum("ordinary")).first())
-    telling = (words.where(tells(F.lit(toxic_types), F.lit(ordinary_types)))
-               .join(continuations, "second").orderBy("second").toArrow().to_pandas())
-    contexts = pairs.groupBy("first").agg(F.sum("toxic").alias("in_toxic"), F.sum("ordinary").alias("in_ordinary"))
-    # The test needs several documents, so most pairs go before the join.
-    several = pairs.where(F.col("toxic") + F.col("ordinary") > 2)
-    kept = (several.join(contexts, "first").where(tells(F.col("in_toxic"), F.col("in_ordinary")))
-            .join(continuations, "second").orderBy("pair").toArrow().to_pandas())
-    return Model(
-        kept["pair"].to_numpy(np.int64),
-        difference(kept["toxic"].to_numpy(), kept["ordinary"].to_numpy(), kept["in_toxic"].to_numpy(),
-                   kept["in_ordinary"].to_numpy(), kept["types"].to_numpy() / all_types),
-        telling["second"].to_numpy(np.int64),
-        difference(telling["toxic"].to_numpy(), telling["ordinary"].to_numpy(), toxic_types, ordinary_types,
-                   telling["types"].to_numpy() / all_types))
+    different, *totals = words.agg(F.count("*"), F.sum("toxic"), F.sum("ordinary")).first()
+    in_toxic, in_ordinary = (F.lit(n or 1) for n in totals)
+    contexts = pairs.groupBy("first").agg(F.sum("toxic").alias("in_toxic"), F.sum("ordinary").alias("in_ordinary"),
+                                          F.count("*").alias("followers"))
+    telling = words.withColumns({"in_toxic": in_toxic, "in_ordinary": in_ordinary, "followers": F.lit(different)})
+    found = [df.where(tells(F.col("in_toxic"), F.col("in_ordinary"))).orderBy(key).toArrow().to_pandas()
+             for df, key in ((pairs.join(contexts, "first"), "pair"), (telling, "second"))]
+    seconds = np.unique(np.concatenate([df["second"].to_numpy(np.int64) for df in found]))
+    continuations, all_types = count_continuations(docs, seconds)
+    types = continuations.where(F.col("types") > 0).join(
+        F.broadcast(docs.sparkSession.createDataFrame(pa.table({"second": seconds}))), "second").toArrow().to_pandas()
+    types = types.set_index("second")["types"]
+    all_types = max(all_types, int(types.sum()), 1)
+
+    def difference(df) -> np.ndarray:
+        """Logarithm of the ratio of two discounted estimates that back off to one.
+
+        The backoff weight of a context comes from the number of its different followers.
+        """
+        shared = (DISCOUNT * df["followers"] / (df["in_toxic"] + df["in_ordinary"])
+                  * df["second"].map(types).fillna(1) / all_types)
+        toxic, ordinary = (np.log((df[name] - DISCOUNT).clip(lower=0) / df[f"in_{name}"].clip(lower=1) + shared)
+                           for name in ("toxic", "ordinary"))
+        value = (toxic - ordinary).to_numpy(np.float64)
+        return np.where(np.abs(value) >= LEAST_DIFFERENCE, value, 0.0)
+    return Model(found[0]["pair"].to_numpy(np.int64), difference(found[0]),
+                 found[1]["second"].to_numpy(np.int64), difference(found[1]))
 
 
 def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default) -> np.ndarray:
@@ -230,19 +244,25 @@ def calibrate(values: np.ndarray, toxic: np.ndarray, share: float) -> tuple[floa
 
 
 def learn(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> dict:
-    """Fit and calibrate on labelled documents; the arguments of ``apply``."""
+    """Fit and calibrate on labelled documents; the arguments of ``apply``.
+
+    Every fifth document of each class calibrates and the others fit the models. A class
+    with fewer documents than that calibrates with those that it was fitted to.
+    """
     known = labels.where("toxic is not null")
     chosen = labelled_sample(known, "toxic", per_class)
-    labelled = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-                           .dropDuplicates(["text"]))
-    held = remainder(F.concat(F.lit("calibrate"), F.col("doc_id").cast("string")), CALIBRATION_FOLDS) == 0
+    # Of equal texts with different labels the toxic one counts.
+    labelled = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("text").agg(
+        F.max_by(F.struct("label", "place"), F.struct("label", "place")).alias("x")).select("text", "x.*"))
+    held = F.col("place") % CALIBRATION_FOLDS == 0
     model = fit(labelled.where(~held), docs)
-    scored = apply(labelled.where(held).select("text", "label"), model, logistic=False).toArrow().to_pandas()
-    toxic = scored["label"].to_numpy() == 1
-    if toxic.all() or not toxic.any():
+    scored = apply(labelled.select("text", "label", held.alias("held")), model, logistic=False).toArrow().to_pandas()
+    classes = [group[group["held"]] if group["held"].any() else group for _, group in scored.groupby("label")]
+    if len(classes) < 2:
         return {"model": model, "slope": 0.0, "intercept": -500.0}
+    value, toxic = (np.concatenate([group[name] for group in classes]) for name in ("score", "label"))
     share = known.agg(F.avg("toxic")).first()[0]
-    slope, intercept = calibrate(scored["score"].to_numpy(), toxic, share)
+    slope, intercept = calibrate(value, toxic == 1, share)
     return {"model": model, "slope": slope, "intercept": intercept}
 
 
