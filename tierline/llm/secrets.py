@@ -15,6 +15,7 @@ candidates. Rows with a null id are always scanned. Other columns pass through.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from re import _constants as op
 from re import _parser as parser
 from typing import NamedTuple
@@ -22,14 +23,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline.llm.storage import store
 from tierline.sources.tables import read_input
 
 REDACTED = "[REDACTED]"
 MAX_ALTERNATIVES = 64
+# Matches whose places are added up at once.
+BLOCK = 256
+REDACTION_ORDER = ("private_key", "assign", "web_token", "code_host", "access", "hex")
 
 
 class Rule(NamedTuple):
-    """``secret`` is the group that holds the secret; shorter ones are dropped."""
+    """``secret`` is the group that holds the secret, at the end of the match; shorter ones are dropped."""
 
     kind: str
     pattern: str
@@ -139,52 +144,102 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     return posted.select("doc_id", kinds.alias("_kinds")).where(F.size("_kinds") > 0)
 
 
+def let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, where the value is computed once however often it is used."""
+    return F.get(F.transform(F.array(value), then), 0)
+
+
+def sums_before(numbers: Column) -> Column:
+    """For each number of a list the sum of all before it.
+
+    A list that grows is copied at each step, so sums are taken in blocks, whose own
+    sums give where each block starts.
+    """
+    def sums(values: Column, first: Column) -> Column:
+        return F.aggregate(values, F.array(first), lambda done, n: F.array_append(done, F.element_at(done, -1) + n))
+
+    def join(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda a, b: a + b))
+        return let(sums(totals, F.lit(0)), lambda starts: F.flatten(F.transform(
+            blocks, lambda block, i: F.slice(sums(block, F.get(starts, i)), 1, F.size(block)))))
+    last = ((F.size(numbers) - 1) / BLOCK).cast("int")
+    return let(F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(numbers, i * BLOCK + 1, BLOCK)), join)
+
+
+def matches(text: Column, rule: Rule) -> Column:
+    """Each match of a rule with the text before it, and at last the text after all."""
+    pattern = F.lit(rule.pattern)
+    return F.arrays_zip(
+        F.split(text, rule.pattern, -1).alias("before"), F.regexp_extract_all(text, pattern, 0).alias("match"),
+        F.regexp_extract_all(text, pattern, rule.secret).alias("secret"))
+
+
 def spans(text: Column, rule: Rule, order: int) -> Column:
     """Matches from left to right, with code point offsets.
 
     The text between matches gives their places, as built-in functions return
     the matched strings only.
     """
-    pattern = F.lit(rule.pattern)
-    pieces = F.arrays_zip(
-        F.split(text, rule.pattern, -1).alias("before"), F.regexp_extract_all(text, pattern, 0).alias("match"),
-        F.regexp_extract_all(text, pattern, rule.secret).alias("secret"))
-    nothing = "array<struct<start:int,rank:int,kind:string,end:int,secret:string>>"
+    def place(pieces: Column) -> Column:
+        lengths = F.transform(pieces, lambda p: F.char_length(p["before"]) + F.coalesce(F.char_length(p["match"]), F.lit(0)))
+        return let(let(lengths, sums_before), lambda at: F.transform(pieces, lambda p, i: F.when(
+            F.char_length(p["secret"]) >= rule.least, F.struct(
+                (F.get(at, i) + F.char_length(p["before"])).alias("start"), F.lit(order).alias("rank"),
+                F.lit(rule.kind).alias("kind"),
+                (F.get(at, i) + F.char_length(p["before"]) + F.char_length(p["match"])).alias("end"),
+                p["secret"].alias("secret")))))
+    return F.when(text.rlike(rule.pattern), F.array_compact(let(matches(text, rule), place)))
+
+
+def with_kinds(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """Each document as struct ``row``, with its ``text`` and the ``kinds`` to verify."""
+    kinds = store(candidates(docs, rules), "candidates")
+    whole = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return whole.join(kinds, "doc_id", "left")
 
-    def add(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.char_length(piece["before"])
-        end = start + F.coalesce(F.char_length(piece["match"]), F.lit(0))
-        found = F.struct(start.alias("start"), F.lit(order).alias("rank"), F.lit(rule.kind).alias("kind"),
-                         end.alias("end"), piece["secret"].alias("secret"))
-        keep = F.char_length(piece["secret"]) >= rule.least
-        return F.struct(end.alias("at"), F.when(keep, F.array_append(state["found"], found))
-                        .otherwise(state["found"]).alias("found"))
-    first = F.struct(F.lit(0).alias("at"), F.array().cast(nothing).alias("found"))
-    return F.when(text.rlike(rule.pattern), F.aggregate(pieces, first, add, lambda s: s["found"])).otherwise(
-        F.array().cast(nothing))
+
+def is_candidate(rule: Rule) -> Column:
+    if not trigram_query(rule.pattern):
+        return F.lit(True)
+    return F.col("doc_id").isNull() | F.coalesce(F.array_contains("_kinds", rule.kind), F.lit(False))
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Add ``secrets`` to documents (doc_id, text): spans by start, then rule."""
-    kinds = candidates(docs, rules)
-    joined = docs.join(kinds, "doc_id", "left").withColumn("_text", F.coalesce("text", F.lit("")))
-    found = []
-    for order, rule in enumerate(rules):
-        own = spans(F.col("_text"), rule, order)
-        if trigram_query(rule.pattern):
-            chosen = F.col("doc_id").isNull() | F.coalesce(F.array_contains("_kinds", rule.kind), F.lit(False))
-            own = F.when(chosen, own)
-        found.append(own)
+    """Add ``secrets`` to documents (doc_id, text): spans by start, then rule.
+
+    A column of that name is replaced.
+    """
+    found = [F.when(is_candidate(rule), spans(F.col("text"), rule, order)) for order, rule in enumerate(rules)]
     every = F.sort_array(F.flatten(F.array_compact(F.array(*found))))
-    return joined.withColumn("secrets", every).select(*docs.columns, "secrets")
+    return with_kinds(docs, rules).select(F.col("row").withField("secrets", every).alias("row")).select("row.*")
+
+
+def without_secrets(text: Column, rule: Rule) -> Column:
+    """``text`` with the secrets of one rule replaced."""
+    def clean(piece: Column) -> Column:
+        match = F.coalesce(piece["match"], F.lit(""))
+        name = F.left(match, F.char_length(match) - F.char_length(piece["secret"]))
+        is_secret = F.char_length(piece["secret"]) >= rule.least
+        return F.concat(piece["before"], F.when(is_secret, F.concat(name, F.lit(REDACTED))).otherwise(match))
+    return F.when(is_candidate(rule) & text.rlike(rule.pattern),
+                  F.array_join(F.transform(matches(text, rule), clean), "")).otherwise(text)
+
+
+def replacing(rule: Rule) -> Callable[[Column], Column]:
+    return lambda text: without_secrets(text, rule)
 
 
 def redact(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Replace every secret in the texts, longest first; columns stay as they are."""
-    longest = F.array_sort("secrets", lambda a, b: F.char_length(b["secret"]) - F.char_length(a["secret"]))
-    clean = F.aggregate(longest, F.col("text"), lambda text, s: F.replace(text, s["secret"], F.lit(REDACTED)))
-    found = find_secrets(docs, rules)
-    return found.withColumn("text", F.when(F.size("secrets") > 0, clean).otherwise(F.col("text"))).drop("secrets")
+    """Replace the secrets that the rules find in the texts; columns stay as they are.
+
+    Rules work one after the other in ``REDACTION_ORDER``, so that a secret goes as a
+    whole before a narrower rule can take a part of it.
+    """
+    text = F.col("text")
+    for rule in sorted(rules, key=lambda r: (*REDACTION_ORDER, r.kind).index(r.kind)):
+        text = let(text, replacing(rule))
+    kept = F.when(F.col("row")["text"].isNotNull(), text)
+    return with_kinds(docs, rules).select(F.col("row").withField("text", kept).alias("row")).select("row.*")
 
 
 def listed(found: Column) -> Column:
