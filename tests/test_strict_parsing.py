@@ -17,8 +17,9 @@ def column(spark, texts, made):
 
 
 def test_objects(spark):
-    texts = ['{"a":"x"}', ' {"a":"x","a":"y"} ', "{'a':'x'}", '{"a":"x"} junk', '{"a":"x"},{"a":"y"}', '[{"a":"x"}]', '{"a":"x"', ""]
-    assert column(spark, texts, lambda t: parse_json_object(t, "struct<a:string>")["a"]) == ["x", "y"] + [None] * 6
+    texts = ['{"a":"x"}', ' {"a":"x","a":"y"} ', "{'a':'x'}", '{"a":"x"} junk', '{"a":"x"},{"a":"y"}', '[{"a":"x"}]', '{"a":"x"', "",
+             '{"a":"x"}] junk', '{"a":"x"}]', '{"a":"x"},"value":{}', '{"a":"x"}}']
+    assert column(spark, texts, lambda t: parse_json_object(t, "struct<a:string>")["a"]) == ["x", "y"] + [None] * 10
 
 
 def test_line_feeds(spark):
@@ -27,10 +28,11 @@ def test_line_feeds(spark):
 
 
 def test_responses(spark):
-    bodies = ['[{"a":1,"a":2}]', '[{"a":1}] x', '[{"a":1}', "{}", "null", "[]", "[1]", "[null]", '[{"a":1},2]', ""]
+    bodies = ['[{"a":1,"a":2}]', '[{"a":1}] x', '[{"a":1}', "{}", "null", "[]", "[1]", "[null]", '[{"a":1},2]', "",
+              '[{"a":1}]] junk', '[{"a":"' + "x" * 20_000_000 + '"}]']
     rows = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "response_id long, http_status int, body string")
     got = [r.reason for r in sorted(classify_responses(rows).collect())]
-    assert got == [None, "not_json", "not_json", "not_array", "not_array", "empty"] + ["non_object_element"] * 3 + ["no_body"]
+    assert got == [None, "not_json", "not_json", "not_array", "not_array", "empty"] + ["non_object_element"] * 3 + ["no_body", "not_json", None]
 
 
 def test_null_fields_are_kept(spark):

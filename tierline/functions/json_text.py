@@ -26,14 +26,17 @@ def parse_json_object(text: Column, schema: StructType) -> Column:
 def only_element(text: Column, kind: StructType | str) -> Column:
     """Read JSON text as one value of the given type, or null.
 
-    The reader ignores what follows the first value. Reading the text as the
-    only element of a list makes trailing text malformed.
+    The reader ignores what follows the first value. Reading the text as the only
+    element of a list, and as a field with another one behind it, makes all trailing
+    text malformed: no text can close both the list and the object itself.
     """
     name = kind if isinstance(kind, str) else kind.simpleString()
-    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{name}>",
-                        {"allowSingleQuotes": "false"})
+    strict = {"allowSingleQuotes": "false"}
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{name}>", strict)
+    behind = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end of text":true}')),
+                         "`end of text` boolean", strict)["end of text"]
     # The lambda names the parsed list, so the text is parsed once for both uses.
-    only = F.transform(F.array(found), lambda e: F.when(F.size(e) == 1, F.get(e, F.lit(0))))
+    only = F.transform(F.array(found), lambda e: F.when((F.size(e) == 1) & behind, F.get(e, F.lit(0))))
     return F.get(only, F.lit(0))
 
 
@@ -60,7 +63,7 @@ def is_json_object(text: Column) -> Column:
     its last value), so a document counts as an object exactly when its
     fields can be read.
     """
-    return F.json_object_keys(text).isNotNull()
+    return only_element(text, "map<string,string>").isNotNull()
 
 
 def is_json_array_of_objects(text: Column) -> Column:
