@@ -71,7 +71,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str,
     return reader.option("pathGlobFilter", file_name).parquet(folder)
 
 
-def _run(writer, job: StreamJob, trigger_once: bool) -> StreamingQuery:
+def run_job(writer, job: StreamJob, trigger_once: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", job.checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer
     query = writer.start()
@@ -104,7 +104,7 @@ def streaming_fare_by_zip(spark: SparkSession, data_dir: str, trigger_once: bool
     the full result after each micro-batch."""
     job = StreamJob(spark, "fare_by_zip", data_dir)
     totals = fare_totals(read_stream(spark, data_dir, "trips"))
-    _run(totals.writeStream.outputMode("complete")
+    run_job(totals.writeStream.outputMode("complete")
          .foreachBatch(_replace_table(job.store, "fare_by_zip")), job, trigger_once)
     return job.store.read("fare_by_zip")
 
@@ -132,7 +132,7 @@ def streaming_hourly_trips(spark: SparkSession, data_dir: str, trigger_once: boo
         store.write(batch, "hourly_trips")
         store.drop_replaced()
 
-    _run(hourly.writeStream.outputMode("update").foreachBatch(upsert), job, trigger_once)
+    run_job(hourly.writeStream.outputMode("update").foreachBatch(upsert), job, trigger_once)
     return store.read("hourly_trips")
 
 
@@ -147,7 +147,7 @@ def streaming_trip_dedup(spark: SparkSession, data_dir: str, trigger_once: bool
     trips = read_stream(spark, data_dir, "trips").select(*TRIP_COLUMNS)
     distinct = trips.dropDuplicates(TRIP_COLUMNS)
     store = job.store
-    _run(distinct.writeStream.outputMode("append").foreachBatch(
+    run_job(distinct.writeStream.outputMode("append").foreachBatch(
         lambda batch, batch_id: _write_epoch(store, "distinct_trips", batch, batch_id)),
         job, trigger_once)
     return _read_epochs(store, "distinct_trips")
@@ -164,7 +164,7 @@ def streaming_late_record_monitor(spark: SparkSession, data_dir: str, trigger_on
     job = StreamJob(spark, f"late_records_{threshold_days:g}_days", data_dir)
     report = lateness_by_batch(read_stream(spark, data_dir, "application_records"),
                                threshold_days)
-    _run(report.writeStream.outputMode("complete")
+    run_job(report.writeStream.outputMode("complete")
          .foreachBatch(_replace_table(job.store, "late_records")), job, trigger_once)
     return job.store.read("late_records")
 
@@ -181,7 +181,7 @@ def streaming_silver_upsert(spark: SparkSession, data_dir: str, trigger_once: bo
         merge_into_state(store, parse_records(batch))
         store.drop_replaced()
 
-    _run(bronze.writeStream.foreachBatch(merge), job, trigger_once)
+    run_job(bronze.writeStream.foreachBatch(merge), job, trigger_once)
     return read_silver_state(store)
 
 
@@ -277,7 +277,7 @@ def streaming_daily_trend(spark: SparkSession, data_dir: str, trigger_once: bool
     job = StreamJob(spark, "daily_trend", data_dir)
     store = job.store
     bronze = read_stream(spark, data_dir, "application_records", max_files_per_trigger)
-    _run(bronze.writeStream.foreachBatch(
+    run_job(bronze.writeStream.foreachBatch(
         lambda batch, batch_id: update_daily_trend(store, batch, batch_id)), job, trigger_once)
     return store.read("daily_trend")
 
@@ -297,5 +297,5 @@ def streaming_bronze_ingest(spark: SparkSession, data_dir: str, trigger_once: bo
             _write_epoch(store, "refused_responses", refused, batch_id)
 
     responses = read_stream(spark, data_dir, "api_responses")
-    _run(responses.writeStream.foreachBatch(land), job, trigger_once)
+    run_job(responses.writeStream.foreachBatch(land), job, trigger_once)
     return _read_epochs(store, "bronze")
