@@ -77,16 +77,18 @@ def parse_records(bronze: DataFrame, strict: bool = False) -> DataFrame:
                        *[F.col(c) for c in extra], *[F.col(RAW + f) for f in RECORD_FIELDS])
 
 
-def survivor_order() -> list[Column]:
+def survivor_order(prefer: list[str] | None = None) -> list[Column]:
     """Order that puts the surviving version of a key first.
 
     Latest ``updated_on``, then latest ``created_on`` (missing times lose),
     then the latest load, then the smallest raw record text field by field
     (code point order, nulls first), which makes the pick deterministic.
+    ``prefer`` names columns whose smallest values win before raw text counts.
     """
     return ([F.col("updated_on").desc_nulls_last(),
              F.col("created_on").desc_nulls_last(),
              F.col("_ingestion_timestamp").desc_nulls_last()]
+            + [F.col(c).asc_nulls_first() for c in prefer or []]
             + [F.col(RAW + f).asc_nulls_first() for f in RECORD_FIELDS])
 
 
@@ -95,9 +97,10 @@ def keep_survivors(parsed: DataFrame, keys: list[str] | None = None) -> DataFram
     return dedup(parsed, keys or KEY, order_by=survivor_order())
 
 
-def refine(bronze: DataFrame, strict: bool = False) -> DataFrame:
+def refine(bronze: DataFrame, strict: bool = False, prefer: list[str] | None = None) -> DataFrame:
     """Silver rows: one typed, cleaned row per (api_key_name, email,
-    application_name), in the 24 silver columns.
+    application_name), in the 24 silver columns and those in ``prefer`` (see
+    ``survivor_order``).
 
     Only what the key and the survivor rule need is computed before the
     shuffle (the trimmed key, the two timestamps, the raw text); the
@@ -111,14 +114,14 @@ def refine(bronze: DataFrame, strict: bool = False) -> DataFrame:
         updated = strict_timestamp(F.col("updated_on"), updated)
     app = parse_json_object(F.col("application_details"), APPLICATION_SCHEMA)
     keyed = bronze.select(
-        *[F.col(f).alias(RAW + f) for f in RECORD_FIELDS], F.col("_ingestion_timestamp"),
+        *[F.col(f).alias(RAW + f) for f in RECORD_FIELDS], *(prefer or []), F.col("_ingestion_timestamp"),
         app.alias("_app"), created.alias("created_on"), updated.alias("updated_on"))
     keyed = keyed.select(
         "*",
         trim_spaces(F.col(RAW + "api_key_name")).alias("api_key_name"),
         trim_spaces(F.col(RAW + "email")).alias("email"),
         trim_spaces(F.col("_app.application_name")).alias("application_name"))
-    survivors = keep_survivors(keyed)
+    survivors = dedup(keyed, KEY, order_by=survivor_order(prefer))
     org = survivors.select("*", parse_json_object(F.col(RAW + "org"), ORG_SCHEMA).alias("_org"))
     fields: dict[str, Column] = {k: F.col(k) for k in KEY}
     fields.update({f: F.col("_app")[f] for f in APPLICATION_FIELDS if f != "application_name"})
@@ -127,7 +130,7 @@ def refine(bronze: DataFrame, strict: bool = False) -> DataFrame:
     fields.update({c: F.col(c) for c in ("created_on", "updated_on", "_ingestion_timestamp")})
     fields.update({f: F.col(RAW + f) for f in
                    ("hackathon_details", "parikshan_application", "plugin_details")})
-    return org.select(*[fields[c].alias(c) for c in SILVER_COLUMNS])
+    return org.select(*[fields[c].alias(c) for c in SILVER_COLUMNS], *(prefer or []))
 
 
 def application_key(bronze: DataFrame) -> DataFrame:

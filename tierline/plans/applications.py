@@ -2,7 +2,8 @@
 
 Each query reads ``application_records`` (the bronze table) from ``data_dir``,
 refines it into silver with ``tierline.operators.refine.refine`` and answers
-one question about registered applications. Queries that publish a table
+one question about registered applications. Reports also take a stored ``silver``, so that
+many of them can share one refinement (see ``tierline.plans.reports``). Queries that publish a table
 write it into a ``TableStore``; by default one under the session's shared
 checkpoint folder.
 """
@@ -30,8 +31,9 @@ def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "application_records")
 
 
-def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refine(load_bronze(spark, data_dir))
+def load_silver(spark: SparkSession, data_dir: str, stored: DataFrame | None = None) -> DataFrame:
+    """Silver refined from the landed records of ``data_dir``, or ``stored`` if given."""
+    return refine(load_bronze(spark, data_dir)) if stored is None else stored
 
 
 def open_store(spark: SparkSession, store_root: str | None, label: str,
@@ -109,22 +111,22 @@ def gold_publish(spark: SparkSession, data_dir: str, store_root: str | None = No
 # trends
 
 
-def daily_trend_kolkata(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_trend_kolkata(spark: SparkSession, data_dir: str, silver: DataFrame | None = None) -> DataFrame:
     """Daily trend bucketed by the calendar day in India time (UTC+05:30)."""
-    return gold_plans.daily_trend_rollup(load_silver(spark, data_dir), zone="Asia/Kolkata")
+    return gold_plans.daily_trend_rollup(load_silver(spark, data_dir, silver), zone="Asia/Kolkata")
 
 
-def monthly_application_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_application_trend(spark: SparkSession, data_dir: str, silver: DataFrame | None = None) -> DataFrame:
     """Applications, distinct users and organizations per UTC creation month."""
-    silver = load_silver(spark, data_dir).where(F.col("created_on").isNotNull())
+    silver = load_silver(spark, data_dir, silver).where(F.col("created_on").isNotNull())
     return summarize(silver.withColumn("application_month", utc_month(F.col("created_on"))),
                      "application_month",
                      distinct={"unique_users": "email", "unique_organizations": "org_name"})
 
 
-def weekly_application_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_application_trend(spark: SparkSession, data_dir: str, silver: DataFrame | None = None) -> DataFrame:
     """Applications and distinct users per UTC week starting Monday."""
-    silver = load_silver(spark, data_dir).where(F.col("created_on").isNotNull())
+    silver = load_silver(spark, data_dir, silver).where(F.col("created_on").isNotNull())
     day = utc_day(F.col("created_on"))
     # dayofweek: Sunday=1 .. Saturday=7; Monday-based offset is (dow + 5) % 7.
     week_start = F.date_sub(day, (F.dayofweek(day) + 5) % 7)
@@ -132,7 +134,7 @@ def weekly_application_trend(spark: SparkSession, data_dir: str) -> DataFrame:
                      distinct={"unique_users": "email"})
 
 
-def rolling_7day_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_7day_trend(spark: SparkSession, data_dir: str, silver: DataFrame | None = None) -> DataFrame:
     """Per day with rows: that day's applications, and applications and
     distinct users over the day and the six days before it.
 
@@ -140,7 +142,7 @@ def rolling_7day_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     seven days whose window covers it, then summed or counted per day; no
     global window or per-day collection is needed.
     """
-    silver = load_silver(spark, data_dir).where(F.col("created_on").isNotNull()) \
+    silver = load_silver(spark, data_dir, silver).where(F.col("created_on").isNotNull()) \
         .select(utc_day(F.col("created_on")).alias("day"), "email")
     covered = F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), 6))).alias("target")
     daily = silver.groupBy("day").agg(F.count(F.lit(1)).alias("applications_day"))
@@ -156,9 +158,9 @@ def rolling_7day_trend(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("unique_users_7d", F.lit(0)).cast("bigint").alias("unique_users_7d")))
 
 
-def new_users_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_users_by_day(spark: SparkSession, data_dir: str, silver: DataFrame | None = None) -> DataFrame:
     """Users whose first application is on each UTC day, with the running total."""
-    silver = load_silver(spark, data_dir) \
+    silver = load_silver(spark, data_dir, silver) \
         .where(F.col("email").isNotNull() & F.col("created_on").isNotNull())
     first = silver.groupBy("email").agg(F.min(utc_day(F.col("created_on"))).alias("first_day"))
     per_day = first.groupBy("first_day").agg(F.count(F.lit(1)).alias("new_users"))
@@ -167,18 +169,18 @@ def new_users_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_day.withColumn("cumulative_users", F.sum("new_users").over(running))
 
 
-def channel_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_share_by_month(spark: SparkSession, data_dir: str, silver: DataFrame | None = None) -> DataFrame:
     """Each usage channel's share of the month's applications (UTC months)."""
-    silver = load_silver(spark, data_dir).where(F.col("created_on").isNotNull())
+    silver = load_silver(spark, data_dir, silver).where(F.col("created_on").isNotNull())
     counts = silver.groupBy(utc_month(F.col("created_on")).alias("month"), "usage_channel") \
         .agg(F.count(F.lit(1)).alias("applications"))
     month_total = F.sum("applications").over(Window.partitionBy("month"))
     return counts.withColumn("share", F.col("applications") / month_total)
 
 
-def user_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_cohort_retention(spark: SparkSession, data_dir: str, silver: DataFrame | None = None) -> DataFrame:
     """Users per first-application month who are active again N months later."""
-    silver = load_silver(spark, data_dir) \
+    silver = load_silver(spark, data_dir, silver) \
         .where(F.col("email").isNotNull() & F.col("created_on").isNotNull())
     active = silver.select("email", F.trunc(utc_day(F.col("created_on")), "month").alias("month")) \
         .distinct()
@@ -197,42 +199,42 @@ def user_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 # breakdowns
 
 
-def state_domain_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_domain_matrix(spark: SparkSession, data_dir: str, silver: DataFrame | None = None) -> DataFrame:
     """Applications and distinct users per (state, service domain) pair."""
-    return summarize(load_silver(spark, data_dir), ["state", "service_domain"],
+    return summarize(load_silver(spark, data_dir, silver), ["state", "service_domain"],
                      distinct={"unique_users": "email"})
 
 
-def city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_summary(spark: SparkSession, data_dir: str, silver: DataFrame | None = None) -> DataFrame:
     """Applications, users and organizations per (state, city)."""
-    return summarize(load_silver(spark, data_dir), ["state", "city"],
+    return summarize(load_silver(spark, data_dir, silver), ["state", "city"],
                      distinct={"unique_users": "email", "unique_organizations": "org_name"})
 
 
-def org_flags_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def org_flags_summary(spark: SparkSession, data_dir: str, silver: DataFrame | None = None) -> DataFrame:
     """Applications and organizations per combination of the three org flags."""
-    return summarize(load_silver(spark, data_dir),
+    return summarize(load_silver(spark, data_dir, silver),
                      ["is_startup", "is_dpiit_certified", "is_interested_in_api_integration"],
                      count_as="applications", distinct={"organizations": "org_name"})
 
 
-def industry_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def industry_type_summary(spark: SparkSession, data_dir: str, silver: DataFrame | None = None) -> DataFrame:
     """Applications, users and organizations per (org type, industry)."""
-    return summarize(load_silver(spark, data_dir), ["org_type", "industry_type"],
+    return summarize(load_silver(spark, data_dir, silver), ["org_type", "industry_type"],
                      count_as="applications",
                      distinct={"unique_users": "email", "organizations": "org_name"})
 
 
-def email_domain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def email_domain_summary(spark: SparkSession, data_dir: str, silver: DataFrame | None = None) -> DataFrame:
     """Applications, users and organizations per lower-cased email domain."""
-    silver = load_silver(spark, data_dir).withColumn("email_domain", email_domain(F.col("email")))
+    silver = load_silver(spark, data_dir, silver).withColumn("email_domain", email_domain(F.col("email")))
     return summarize(silver, "email_domain", count_as="applications",
                      distinct={"unique_users": "email", "organizations": "org_name"})
 
 
-def update_lag_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+def update_lag_by_domain(spark: SparkSession, data_dir: str, silver: DataFrame | None = None) -> DataFrame:
     """Mean and greatest hours from creation to last update, per service domain."""
-    silver = load_silver(spark, data_dir) \
+    silver = load_silver(spark, data_dir, silver) \
         .where(F.col("created_on").isNotNull() & F.col("updated_on").isNotNull())
     lag = (F.unix_micros("updated_on") - F.unix_micros("created_on")) / F.lit(3_600_000_000.0)
     return silver.withColumn("lag", lag).groupBy("service_domain").agg(
@@ -260,9 +262,9 @@ def domain_channel_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 # users and organizations
 
 
-def user_application_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_application_history(spark: SparkSession, data_dir: str, silver: DataFrame | None = None) -> DataFrame:
     """Per user (exact email): applications, keys, organizations and times."""
-    silver = load_silver(spark, data_dir).where(F.col("email").isNotNull())
+    silver = load_silver(spark, data_dir, silver).where(F.col("email").isNotNull())
     return silver.groupBy("email").agg(
         F.count(F.lit(1)).alias("applications"),
         F.count_distinct("api_key_name").alias("api_keys"),
@@ -272,18 +274,18 @@ def user_application_history(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("updated_on").alias("last_updated"))
 
 
-def api_key_reuse_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def api_key_reuse_report(spark: SparkSession, data_dir: str, silver: DataFrame | None = None) -> DataFrame:
     """API key names used by two or more distinct users."""
-    silver = load_silver(spark, data_dir).where(F.col("api_key_name").isNotNull())
+    silver = load_silver(spark, data_dir, silver).where(F.col("api_key_name").isNotNull())
     return silver.groupBy("api_key_name").agg(
         F.count_distinct("email").alias("users"),
         F.count(F.lit(1)).alias("applications"),
         F.count_distinct("org_name").alias("organizations")).where("users >= 2")
 
 
-def applications_per_user_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def applications_per_user_distribution(spark: SparkSession, data_dir: str, silver: DataFrame | None = None) -> DataFrame:
     """How many users hold one, two, three ... applications."""
-    silver = load_silver(spark, data_dir).where(F.col("email").isNotNull())
+    silver = load_silver(spark, data_dir, silver).where(F.col("email").isNotNull())
     per_user = silver.groupBy("email").agg(F.count(F.lit(1)).alias("applications"))
     return per_user.groupBy("applications").agg(F.count(F.lit(1)).alias("users"))
 
@@ -292,21 +294,21 @@ def _named_orgs(silver: DataFrame) -> DataFrame:
     return silver.where(F.col("org_name").isNotNull() & (F.col("org_name") != ""))
 
 
-def top_organizations(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+def top_organizations(spark: SparkSession, data_dir: str, n: int = 20, silver: DataFrame | None = None) -> DataFrame:
     """The ``n`` organizations with the most applications (ties by name)."""
-    per_org = summarize(_named_orgs(load_silver(spark, data_dir)), "org_name",
+    per_org = summarize(_named_orgs(load_silver(spark, data_dir, silver)), "org_name",
                         distinct={"unique_users": "email"})
     ranked = top_n(per_org, n, [F.col("total_applications").desc(), F.col("org_name").asc()])
     return ranked.select("rank", "org_name", "total_applications", "unique_users")
 
 
-def org_top_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+def org_top_domain(spark: SparkSession, data_dir: str, silver: DataFrame | None = None) -> DataFrame:
     """Each organization's most used service domain and its row count.
 
     Counts per (organization, domain) are reduced per organization in one
     aggregation: the smallest (-count, domain) pair is the top domain.
     """
-    silver = load_silver(spark, data_dir).where(F.col("org_name").isNotNull())
+    silver = load_silver(spark, data_dir, silver).where(F.col("org_name").isNotNull())
     pairs = silver.groupBy("org_name", "service_domain").agg(F.count(F.lit(1)).alias("n"))
     best = F.min(F.when(F.col("service_domain").isNotNull(),
                         F.struct((-F.col("n")).alias("neg"), F.col("service_domain").alias("d"))))
@@ -317,13 +319,13 @@ def org_top_domain(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(-F.col("best.neg"), F.lit(0)).cast("bigint").alias("domain_rows"))
 
 
-def org_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def org_attribute_conflicts(spark: SparkSession, data_dir: str, silver: DataFrame | None = None) -> DataFrame:
     """Organizations whose rows disagree on state or GST number.
 
     Distinct (organization, value) pairs are formed first, so the value lists
     built at the end hold only distinct values of conflicting organizations.
     """
-    silver = _named_orgs(load_silver(spark, data_dir))
+    silver = _named_orgs(load_silver(spark, data_dir, silver))
     rows = silver.groupBy("org_name").agg(F.count(F.lit(1)).alias("rows"))
 
     def values(column: str, alias: str) -> DataFrame:

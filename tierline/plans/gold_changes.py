@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.operators.refine import refine
+from tierline.operators.summarize import day_in_zone
 from tierline.plans.applications import load_bronze, open_store
 from tierline.plans.gold import gold_sort_order, publish_gold, stack_gold
 from tierline.schemas import GOLD_TABLES, KEY
@@ -32,7 +33,7 @@ def memberships(silver: DataFrame) -> DataFrame:
     """
     groups = []
     for summary, (_, key, _) in GOLD_TABLES.items():
-        value = F.date_format("created_on", "yyyy-MM-dd") if summary == "daily_trend" else F.col(key)
+        value = F.date_format(day_in_zone(F.col("created_on"), "UTC"), "yyyy-MM-dd") if summary == "daily_trend" else F.col(key)
         group = F.struct(F.lit(summary).alias("summary"), value.alias("group_value"),
                          F.col(EXTRA_COLUMNS.get(summary, "email")).alias("extra"))
         groups.append(F.when(F.col("created_on").isNotNull(), group) if summary == "daily_trend" else group)
