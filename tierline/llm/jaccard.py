@@ -2,7 +2,7 @@
 
 Two sets link when their Jaccard similarity reaches a threshold. Comparing all
 pairs is avoided by filters under several global token orders; two sets that
-link must pass each of them:
+link must pass each of them, and each candidate pair is tested by both:
 
 1. Order by hash. The first tokens of both sets (their prefixes, a little longer
    than needed) must share several tokens. So a document most of whose prefix
@@ -144,14 +144,33 @@ def can_link(a: str, b: str, percent: int) -> Column:
             & (F.col(f"{b}.size") - F.col(f"{b}.rank") >= overlap))
 
 
+def passes_hash_order(a: Column, b: Column, percent: int) -> Column:
+    """Whether two sets (size, tokens by rising hash) share enough tokens of their prefixes.
+
+    The prefixes hold, besides what two linked sets may differ in, ``SHARED_PERCENT`` of the
+    set; so many tokens of the smaller one must then be common.
+    """
+    def part(size: Column, of: int) -> Column:
+        return F.ceil(size * of / 100 - 1e-9)
+
+    def prefix(s: Column) -> Column:
+        length = s["size"] - part(s["size"], percent) + part(s["size"], SHARED_PERCENT)
+        return F.slice(s["tokens"], 1, length.cast("int"))
+    return F.size(F.array_intersect(prefix(a), prefix(b))) >= part(F.least(a["size"], b["size"]), SHARED_PERCENT)
+
+
 def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets reach the threshold."""
-    left = sets.select(F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("tokens").alias("tokens_a"))
-    right = sets.select(F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("tokens").alias("tokens_b"))
-    shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    return (pairs.distinct().join(left, "a").join(right, "b").withColumn("shared", shared)
-            .where(100 * F.col("shared") >= percent * (F.col("size_a") + F.col("size_b") - F.col("shared")))
-            .select("a", "b"))
+    """The pairs (a, b) whose whole sets reach the threshold.
+
+    Pairs come from the order by frequency; those that fail the order by hash are
+    dropped before their whole sets are compared.
+    """
+    left, right = (sets.select(F.col("node").alias(name), F.struct("size", "tokens").alias(f"set_{name}"))
+                   for name in ("a", "b"))
+    a, b = F.col("set_a"), F.col("set_b")
+    shared = F.size(F.array_intersect(a["tokens"], b["tokens"]))
+    return (pairs.distinct().join(left, "a").join(right, "b").where(passes_hash_order(a, b, percent))
+            .where(shared * (100 + percent) >= percent * (a["size"] + b["size"])).select("a", "b"))
 
 
 def groups_of(links: DataFrame) -> DataFrame:
