@@ -18,8 +18,9 @@ def column(spark, texts, made):
 
 def test_objects(spark):
     texts = ['{"a":"x"}', ' {"a":"x","a":"y"} ', "{'a':'x'}", '{"a":"x"} junk', '{"a":"x"},{"a":"y"}', '[{"a":"x"}]', '{"a":"x"', "",
-             '{"a":"x"}] junk', '{"a":"x"}]', '{"a":"x"},"value":{}', '{"a":"x"}}']
-    assert column(spark, texts, lambda t: parse_json_object(t, "struct<a:string>")["a"]) == ["x", "y"] + [None] * 10
+             '{"a":"x"}] junk', '{"a":"x"}]', '{"a":"x"},"value":{}', '{"a":"x"}}',
+             '{"a":"x"}],"value":[{"a":"y"}', '{"a":"x"}],"other":[{"a":"y"}', '{"a":"x"}]} junk', '{"a":"x"}],"b":[]} junk']
+    assert column(spark, texts, lambda t: parse_json_object(t, "struct<a:string>")["a"]) == ["x", "y"] + [None] * 14
 
 
 def test_line_feeds(spark):

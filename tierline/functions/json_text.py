@@ -26,17 +26,18 @@ def parse_json_object(text: Column, schema: StructType) -> Column:
 def only_element(text: Column, kind: StructType | str) -> Column:
     """Read JSON text as one value of the given type, or null.
 
-    The reader ignores what follows the first value. Reading the text as the only
-    element of a list, and as a field with another one behind it, makes all trailing
-    text malformed: no text can close both the list and the object itself.
+    The reader ignores what follows the first value. So the text is read as the only
+    element of a list in an object, with another field behind it. A text that closes the
+    list itself makes more fields or elements, and one that closes the object loses the
+    field behind, whose name is a hash of the text that no text can hold.
     """
     name = kind if isinstance(kind, str) else kind.simpleString()
-    strict = {"allowSingleQuotes": "false"}
-    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{name}>", strict)
-    behind = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end of text":true}')),
-                         "`end of text` boolean", strict)["end of text"]
-    # The lambda names the parsed list, so the text is parsed once for both uses.
-    only = F.transform(F.array(found), lambda e: F.when((F.size(e) == 1) & behind, F.get(e, F.lit(0))))
+    behind = F.xxhash64(text).cast("string")
+    found = F.from_json(F.concat(F.lit('{"value":['), text, F.lit('],"'), behind, F.lit('":[]}')),
+                        f"map<string,array<{name}>>", {"allowSingleQuotes": "false"})
+    # The lambda names the parsed object, so the text is parsed once for all uses.
+    only = F.transform(F.array(found), lambda m: F.when(
+        (F.size(m) == 2) & F.map_contains_key(m, behind) & (F.size(m["value"]) == 1), F.get(m["value"], F.lit(0))))
     return F.get(only, F.lit(0))
 
 
