@@ -7,10 +7,14 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tierline.operators.graph import connected_components
+from tierline.operators.models import robust_scores
+from tierline.operators.refine import refine
 from tierline.plans import analytics as AN
 from tierline.plans.applications import load_silver
+from tierline.schemas import KEY
 
 
 class UnionFind:
@@ -112,8 +116,6 @@ def test_fare_linear_model(spark, sf001):
 
 
 def test_text_classifier_held_out_accuracy(spark):
-    from pyspark.sql import functions as F
-
     from tierline.operators.models import classify, text_classifier, tokenize
     # Made-up application texts whose words depend on the domain.
     vocab = {"Health": ["clinic", "doctor", "patients", "medicine"],
@@ -138,12 +140,55 @@ def test_service_domain_classifier_fills_gaps(spark, sf001, silver):
     assert len(filled) == len(silver)
     domains = {r["service_domain"] for r in silver if r["service_domain"] is not None}
     for r in filled:
-        if r.service_domain is None:
+        if r.service_domain is None and r.confidence is None:
+            assert r.predicted_service_domain is None and r.filled_service_domain is None
+        elif r.service_domain is None:
             assert r.predicted_service_domain in domains and r.filled_service_domain == r.predicted_service_domain
         else:
             assert r.predicted_service_domain is None and r.filled_service_domain == r.service_domain
 
 
+    wordless = {tuple(r[k] for k in KEY) for r in silver if r["service_domain"] is None
+                and not any(c.isalnum() for c in (r["application_name"] or "") + (r["use_case"] or ""))}
+    unfilled = {tuple(r[k] for k in KEY) for r in filled if r.filled_service_domain is None}
+    assert unfilled == wordless
+
+
+def test_classifier_accuracy_on_described_applications(spark, sf001):
+    described = refine(spark.read.parquet(f"{sf001}/described_applications.parquet"))
+    domains = Counter(r.service_domain for r in described.where("service_domain is not null").collect())
+    got = AN.service_domain_classifier_accuracy(spark, sf001).first()
+    assert got.labelled_rows == sum(domains.values())
+    assert got.accuracy == got.correct_rows / got.labelled_rows
+    assert got.most_frequent_rate == max(domains.values()) / got.labelled_rows
+    assert got.accuracy >= 2 * got.most_frequent_rate and got.fill_in_trusted
+
+
+@pytest.mark.parametrize("rows, want", [
+    ([], (0, 0, None, None, False)),
+    ([(None, "a", "b")], (0, 0, None, None, False)),
+    # The only text there is: nothing to learn from.
+    ([("Health", "clinic", None)] * 3, (3, 0, 0, 1, False)),
+    # Two texts of one domain teach each other.
+    ([("Health", "clinic", None), ("Health", None, "doctor"), ("Health", "clinic", None)], (3, 3, 1, 1, False)),
+    # A text with two domains is never learned from its own copies.
+    ([("Health", "clinic", "x")] * 3 + [("Law", "court", "y")] * 2, (5, 0, 0, 0.6, False)),
+])
+def test_classifier_accuracy_learns_from_other_texts_only(spark, rows, want):
+    """Made-up silver rows."""
+    silver = spark.createDataFrame(rows, "service_domain string, application_name string, use_case string")
+    assert tuple(AN.classifier_accuracy(silver).first()) == want
+
+
+def test_scores_where_most_values_are_alike(spark):
+    """Made-up groups: a value near the usual one is no outlier, however common the usual one is."""
+    rows = [("a", 5.0)] * 6 + [("a", 5.5), ("a", 4.5), ("a", None)] + [("b", 1.0)] * 3
+    scored = robust_scores(spark.createDataFrame(rows, "g string, x double"), "g", {"v": F.col("x")}).collect()
+    got = {(r.g, r.x): r.v_z for r in scored}
+    assert got["a", 5.0] == got["b", 1.0] == 0 and got["a", None] is None
+    assert math.isclose(got["a", 5.5], 0.5 / (1.2533 / 8)) and got["a", 4.5] == -got["a", 5.5]
+
+
 def test_trip_anomaly_flags_outliers(spark, sf001):
     scored = AN.trip_anomaly_detection(spark, sf001)
     glitch = scored.where("fare_amount = 99999.99").collect()

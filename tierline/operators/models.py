@@ -5,11 +5,13 @@
   solved with column expressions, so the fit itself is a one-row DataFrame.
 * ``robust_scores``: per-group median/MAD z-scores (approximate quantiles).
 * ``text_classifier``: multinomial naive Bayes on hashed token counts
-  (Spark ML), with a model of fixed size.
+  (Spark ML), with a model of fixed size; ``cross_validate`` measures it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
@@ -48,6 +50,9 @@ def robust_scores(df: DataFrame, group: str, measures: dict[str, Column],
                   accuracy: int = 10000) -> DataFrame:
     """Add ``<name>_z`` = (x - median) / (1.4826 * MAD) per group for each measure.
 
+    Where over half of a group's values are alike, the MAD is 0 and 1.2533 times the mean
+    deviation from the median takes its place; where all are, scores are 0.
+
     Medians and MADs are approximate percentiles per group (partial
     aggregation, fixed-size sketches), joined back on the group key; the
     per-group statistics are small, so adaptive execution broadcasts them
@@ -59,14 +64,16 @@ def robust_scores(df: DataFrame, group: str, measures: dict[str, Column],
         *[F.percentile_approx(n, 0.5, accuracy).alias(f"{n}_med") for n in names])
     centred = with_values.join(medians, with_values[group].eqNullSafe(medians[group]), "left") \
         .drop(medians[group])
+    off = {n: F.abs(F.col(n) - F.col(f"{n}_med")) for n in names}
     mads = centred.groupBy(group).agg(
-        *[F.percentile_approx(F.abs(F.col(n) - F.col(f"{n}_med")), 0.5, accuracy).alias(f"{n}_mad")
-          for n in names])
+        *[F.percentile_approx(off[n], 0.5, accuracy).alias(f"{n}_mad") for n in names],
+        *[F.avg(off[n]).alias(f"{n}_mean") for n in names])
     scored = centred.join(mads, centred[group].eqNullSafe(mads[group]), "left").drop(mads[group])
     for n in names:
-        scale = F.greatest(F.col(f"{n}_mad") * 1.4826, F.lit(1e-9))
-        scored = scored.withColumn(f"{n}_z", (F.col(n) - F.col(f"{n}_med")) / scale)
-    return scored.drop(*[f"{n}_med" for n in names], *[f"{n}_mad" for n in names])
+        scale = F.when(F.col(f"{n}_mad") > 0, F.col(f"{n}_mad") * 1.4826).otherwise(F.col(f"{n}_mean") * 1.2533)
+        off_median = F.col(n) - F.col(f"{n}_med")
+        scored = scored.withColumn(f"{n}_z", F.when(off_median == 0, 0.0).otherwise(F.try_divide(off_median, scale)))
+    return scored.drop(*[f"{n}_{part}" for n in names for part in ("med", "mad", "mean")])
 
 
 def tokenize(text: Column) -> Column:
@@ -101,3 +108,25 @@ def classify(model: PipelineModel, docs: DataFrame, into: str = "predicted") ->
     return to_label.transform(scored).withColumn(
         "confidence", F.array_max(vector_to_array(F.col("probability")))) \
         .drop("features", "raw_prediction", "probability", "prediction_index")
+
+
+def cross_validate(docs: DataFrame, label: str, text: list[str], tokens: str = "tokens", folds: int = 5) -> DataFrame:
+    """Predict every labelled row of ``docs`` by a ``text_classifier`` that hasn't seen its text.
+
+    Rows that agree in the ``text`` columns share a fold (null equals null). Returns ``label``
+    and ``predicted``, which is null where no other text is left to learn from.
+    """
+    hashed = docs.withColumn("text_hash", F.xxhash64(*text))
+    ends = hashed.agg(F.min("text_hash").alias("first"), F.max("text_hash").alias("last")).first()
+    # Two texts are told apart, so that few texts don't all fall into one fold.
+    fold = F.when(F.col("text_hash") == ends["first"], 0).when(F.col("text_hash") == ends["last"], 1) \
+        .otherwise(F.pmod("text_hash", F.lit(folds)))
+    dealt = hashed.select(label, tokens, fold.alias("fold"))
+    present = [row["fold"] for row in dealt.select("fold").distinct().collect()]
+    if len(present) < 2:
+        return dealt.select(label, F.lit(None).cast("string").alias("predicted"))
+    parts = []
+    for held_out in present:
+        model = text_classifier(label, tokens).fit(dealt.where(F.col("fold") != held_out))
+        parts.append(classify(model, dealt.where(F.col("fold") == held_out)).select(label, "predicted"))
+    return reduce(DataFrame.unionByName, parts)

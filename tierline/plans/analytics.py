@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.operators.graph import connected_components
-from tierline.operators.models import classify, linear_fit, robust_scores, text_classifier, tokenize
+from tierline.operators.models import (classify, cross_validate, linear_fit, robust_scores, text_classifier,
+                                       tokenize)
+from tierline.operators.refine import refine
 from tierline.operators.summarize import top_n
 from tierline.plans.applications import load_silver
 from tierline.plans.gold import with_application_date
 from tierline.plans.trips import duration_minutes, load_trips, usable_duration
 from tierline.schemas import KEY, TRIP_COLUMNS
 from tierline.session import materialize
+from tierline.sources.tables import read_input
 
 # Relative standard deviation of the HyperLogLog++ distinct counts.
 DISTINCT_RSD = 0.01
@@ -170,10 +173,11 @@ def trip_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_anomaly_scores(load_trips(spark, data_dir))
 
 
-def _documents(silver: DataFrame) -> DataFrame:
-    text = F.concat_ws(" ", F.col("application_name"), F.col("use_case"))
-    doc_id = F.to_json(F.struct(*[F.col(k) for k in KEY]))
-    return silver.withColumn("doc_id", doc_id).withColumn("tokens", tokenize(text))
+DESCRIPTION = ["application_name", "use_case"]
+
+
+def _with_tokens(silver: DataFrame) -> DataFrame:
+    return silver.withColumn("tokens", tokenize(F.concat_ws(" ", *DESCRIPTION)))
 
 
 def service_domain_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,15 +186,43 @@ def service_domain_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A naive Bayes model is trained on silver rows that have a domain. Returns
     every silver key with its observed ``service_domain``, the
-    ``predicted_service_domain`` and its ``confidence`` (rows without a
-    domain only), and ``filled_service_domain`` (observed, else predicted).
+    ``predicted_service_domain`` and its ``confidence`` (only for rows without a
+    domain whose text has a word), and ``filled_service_domain`` (observed, else predicted).
+    """
+    docs = materialize(_with_tokens(load_silver(spark, data_dir)).select(*KEY, "service_domain", "tokens"))
+    labelled = docs.where(F.col("service_domain").isNotNull())
+    if labelled.isEmpty():
+        scored = docs.select("*", F.lit(None).cast("string").alias("predicted"),
+                             F.lit(None).cast("double").alias("confidence"))
+    else:
+        scored = classify(text_classifier("service_domain").fit(labelled), docs)
+    fill = F.col("service_domain").isNull() & (F.size("tokens") > 0)
+    predicted = F.when(fill, F.col("predicted"))
+    return scored.select(*KEY, "service_domain", predicted.alias("predicted_service_domain"),
+                         F.when(fill, F.col("confidence")).alias("confidence"),
+                         F.coalesce("service_domain", predicted).alias("filled_service_domain"))
+
+
+def classifier_accuracy(silver: DataFrame) -> DataFrame:
+    """How often the service domain classifier is right about texts that it hasn't seen.
+
+    One row: labelled_rows, correct_rows, accuracy, most_frequent_rate (what always naming
+    the most frequent domain would reach) and fill_in_trusted, whether the classifier beats
+    it. Without labelled rows there is nothing to trust, and both rates are null.
     """
-    docs = materialize(_documents(load_silver(spark, data_dir)))
-    model = text_classifier("service_domain").fit(docs.where(F.col("service_domain").isNotNull()))
-    unknown = docs.where(F.col("service_domain").isNull()).select("doc_id", "tokens")
-    predicted = classify(model, unknown, into="predicted_service_domain") \
-        .select("doc_id", "predicted_service_domain", "confidence")
-    out = docs.join(predicted, "doc_id", "left")
-    return out.select(*KEY, "service_domain", "predicted_service_domain", "confidence",
-                      F.coalesce("service_domain", "predicted_service_domain")
-                      .alias("filled_service_domain"))
+    labelled = materialize(_with_tokens(silver.where(F.col("service_domain").isNotNull()))
+                           .select("service_domain", *DESCRIPTION, "tokens"))
+    scored = cross_validate(labelled, "service_domain", DESCRIPTION)
+    per_domain = scored.groupBy("service_domain").agg(
+        F.count("*").alias("n"), F.count_if(F.col("predicted") == F.col("service_domain")).alias("right"))
+    total = per_domain.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("labelled_rows"),
+                           F.coalesce(F.sum("right"), F.lit(0)).alias("correct_rows"), F.max("n").alias("most"))
+    accuracy = F.try_divide("correct_rows", "labelled_rows")
+    usual = F.try_divide("most", "labelled_rows")
+    return total.select("labelled_rows", "correct_rows", accuracy.alias("accuracy"), usual.alias("most_frequent_rate"),
+                        F.coalesce(accuracy > usual, F.lit(False)).alias("fill_in_trusted"))
+
+
+def service_domain_classifier_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``classifier_accuracy`` on the applications whose texts describe their domain."""
+    return classifier_accuracy(refine(read_input(spark, data_dir, "described_applications")))
