@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from tierline.operators.refine import parse_records, refine
 from tierline.plans import history as H
 from tierline.plans.applications import load_bronze, load_silver
@@ -37,6 +39,16 @@ def test_incremental_merge_in_steps_equals_silver(spark, sf0001, tmp_store):
     assert rows(H.read_silver_state(store)) == rows(refine(bronze))
 
 
+def test_long_backlog_takes_few_rewrites(spark, sf001, tmp_store):
+    store = TableStore(spark, tmp_store)
+    bronze = load_bronze(spark, sf001).withColumn("batch_id", F.pmod(F.xxhash64("org", "email"), F.lit(60)))
+    merged = H.merge_batches(store, bronze, batches_per_commit=1)
+    assert rows(merged) == rows(refine(bronze))
+    assert H.applied_batch(store) == 59
+    # Silver about doubles with each commit, so all rewrites together are about twice its size.
+    assert store.log.last()[0] <= 10
+
+
 def test_snapshot_diff(spark, sf0001):
     bronze = load_bronze(spark, sf0001)
     batches = sorted(r.batch_id for r in bronze.select("batch_id").distinct().collect())

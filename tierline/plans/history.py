@@ -12,6 +12,8 @@ again after a stop gives the same silver.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from tierline.sources.tables import TableStore
 
 STATE_TABLE = "silver_state"
 DEFAULT_BUCKETS = 64
-# Pending loads merged in one commit while a backlog is worked off.
+# Pending loads merged in one commit, at least, while a backlog is worked off.
 BACKLOG_STEP = 200
 TRACKED = ["service_domain", "usage_channel", "org_name", "state"]
 
@@ -125,16 +127,20 @@ def merge_batches(store: TableStore, bronze: DataFrame, batches_per_commit: int
                   buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge every load batch not yet applied, in ascending batch_id.
 
-    Batches are merged ``batches_per_commit`` at a time. Each commit also records
-    the last applied batch_id, so a stopped run resumes at the first unapplied
-    batch, and reapplying a batch changes nothing.
+    A commit merges ``batches_per_commit`` batches, and more while they hold fewer rows
+    than silver has: as each merge rewrites silver, a long backlog then costs work in
+    proportion to its rows. Each commit also records the last applied batch_id, so a
+    stopped run resumes at the first unapplied batch, and reapplying a batch changes
+    nothing.
     """
     done = applied_batch(store)
     pending_rows = bronze if done is None else bronze.where(F.col("batch_id") > done)
-    pending = [r["batch_id"] for r in
-               pending_rows.select("batch_id").distinct().orderBy("batch_id").collect()]
-    for start in range(0, len(pending), batches_per_commit):
-        chunk = pending[start:start + batches_per_commit]
+    pending = pending_rows.groupBy("batch_id").agg(F.count("*").alias("n")).orderBy("batch_id").collect()
+    while pending:
+        stored = store.row_count(STATE_TABLE) if store.exists(STATE_TABLE) else 0
+        before = accumulate((r["n"] for r in pending), initial=0)
+        size = sum(i < batches_per_commit or n < stored for i, n in zip(range(len(pending)), before))
+        chunk, pending = [r["batch_id"] for r in pending[:size]], pending[size:]
         rows = bronze.where(F.col("batch_id").between(chunk[0], chunk[-1]))
         with store.together(applied_batch=chunk[-1]):
             merge_into_state(store, parse_records(rows), buckets)
