@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 
+from tierline.llm import latent
 from tierline.llm.decontaminate import common_subsequence, find_leaks, leaked_documents
 
 
@@ -123,3 +124,27 @@ def test_reworded_items(spark):
     assert got <= want and len(got) >= 0.9 * len(want)
     # The plain cosine misses many of them.
     assert sum(r.cosine == 0 for r in found) > len(want) / 4
+
+
+def test_space_of_all_texts(spark):
+    """The product adds up every passage of every text, also with made-up texts of odd lengths."""
+    rng = random.Random(11)
+    texts = [None, "", *(" ".join(rng.choices([f"word{i}" for i in range(500)], k=n)) for n in [1, 63, 64, 65, 200] * 30)]
+    words = latent.read_words(spark.createDataFrame([(t,) for t in texts], "text string").repartition(5))
+    weights, count = latent.word_weights(words)
+    assert count == len(texts)
+    passages = [t.split()[i:i + 64] for t in texts if t for i in range(0, len(t.split()), 64)]
+    bucket = {w: int(latent.buckets_of(latent.find_words(latent.pa.array([w], latent.pa.large_string())).hashes())[0])
+              for p in passages for w in p}
+    matrix = np.zeros((len(passages), len(weights)), np.float32)
+    for row, passage in zip(matrix, passages):
+        own = [w for w in passage if weights[bucket[w]] > latent.RARE]
+        for w in own:
+            row[bucket[w]] += weights[bucket[w]]
+        row /= max(1e-9, sum(weights[bucket[w]] ** 2 for w in own) ** 0.5)
+    signs = np.random.default_rng(1).choice(np.array([-1, 1], np.float32), len(weights))
+    full = np.zeros((len(weights), latent.DIMENSIONS), np.float32)
+    full[np.arange(len(weights)), np.arange(len(weights)) % latent.DIMENSIONS] = signs
+    want = matrix.T @ (matrix @ full)
+    assert np.allclose(latent.multiply(words, weights, signs), want, atol=1e-3)
+    assert np.allclose(latent.multiply(words, weights, full), want, atol=1e-3)

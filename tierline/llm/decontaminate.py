@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierline.llm.latent import BUCKET_BITS, RARE, add_up, buckets_of, fit_space, unit
+from tierline.llm.latent import BUCKET_BITS, RARE, add_up, buckets_of, fit_space, read_words, unit, word_weights
 from tierline.llm.text import NOT_WORD, Words, find_words, shingles, text_slices
 from tierline.sources.tables import read_input
 
@@ -91,23 +91,6 @@ class Answers(NamedTuple):
     space: np.ndarray
 
 
-def word_weights(docs: DataFrame) -> np.ndarray:
-    """Inverse document frequency of each bucket over all documents."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((1 << BUCKET_BITS) + 1, np.int64)
-        for part in text_slices(batches):
-            words = find_words(part.column("text"), lower=True, apart=NOT_WORD)
-            seen = np.unique(words.owners() << BUCKET_BITS | buckets_of(words.hashes()))
-            counts[:-1] += np.bincount(seen & ((1 << BUCKET_BITS) - 1), minlength=1 << BUCKET_BITS)
-            counts[-1] += part.num_rows
-        found = np.flatnonzero(counts)
-        yield pa.record_batch({"bucket": found, "n": counts[found]})
-    rows = docs.select("text").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    table, counts = rows.toArrow(), np.zeros((1 << BUCKET_BITS) + 1)
-    counts[table["bucket"].to_numpy()] = table["n"].to_numpy()
-    return np.log((1 + counts[-1]) / (1 + counts[:-1])).astype(np.float32)
-
-
 def cut_items(rows: pa.Table) -> tuple[list[tuple[int, np.ndarray]], dict[int, dict[int, list]]]:
     """Cut items into passages of even length: item and word hashes of each.
 
@@ -299,8 +282,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, dimensions: int = DIMENSIO
 
     ``dimensions`` is the most that a group's space has, and the most passages in it.
     """
-    context, weights = docs.sparkSession.sparkContext, word_weights(docs)
-    space, sent = fit_space(docs, weights), context.broadcast(weights)
+    context, words = docs.sparkSession.sparkContext, read_words(docs)
+    weights, texts = word_weights(words)
+    space, sent = fit_space(words, weights, texts), context.broadcast(weights)
     rounds = max(1, -(-benchmark.count() // ITEMS_AT_ONCE))
     found = []
     for number in range(rounds):
