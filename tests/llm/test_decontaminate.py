@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 
@@ -136,6 +137,8 @@ def test_space_of_all_texts(spark):
     passages = [t.split()[i:i + 64] for t in texts if t for i in range(0, len(t.split()), 64)]
     bucket = {w: int(latent.buckets_of(latent.find_words(latent.pa.array([w], latent.pa.large_string())).hashes())[0])
               for p in passages for w in p}
+    held = Counter(b for t in texts for b in {bucket[w] for w in (t or "").split()})
+    assert all(np.isclose(weights[b], np.log((1 + count) / (1 + held[b]))) for b in range(len(weights)))
     matrix = np.zeros((len(passages), len(weights)), np.float32)
     for row, passage in zip(matrix, passages):
         own = [w for w in passage if weights[bucket[w]] > latent.RARE]

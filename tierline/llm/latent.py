@@ -77,8 +77,12 @@ def word_weights(words: DataFrame) -> tuple[np.ndarray, int]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((1 << BUCKET_BITS) + 1, np.int64)
         for buckets, counts in each_part(batches):
-            seen = np.unique(np.repeat(np.arange(len(counts)) << BUCKET_BITS, counts) | buckets)
-            totals[:-1] += np.bincount(seen & ((1 << BUCKET_BITS) - 1), minlength=1 << BUCKET_BITS)
+            order = np.argsort(buckets, kind="stable")
+            buckets, text = buckets[order], np.repeat(np.arange(len(counts)), counts)[order]
+            # A bucket's texts ascend, so those that repeat stand side by side.
+            first = np.diff(text, prepend=-1) != 0
+            first[1:] |= buckets[1:] != buckets[:-1]
+            totals[:-1] += np.bincount(buckets[first], minlength=1 << BUCKET_BITS)
             totals[-1] += len(counts)
         found = np.flatnonzero(totals)
         yield pa.record_batch({"bucket": found, "n": totals[found]})
@@ -125,8 +129,10 @@ def multiply(words: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.nda
             projected /= np.maximum(norms, 1e-9)[:, None]
             product[often] += dense.T @ projected
             order = np.argsort(buckets, kind="stable")
-            found, owner = np.unique(buckets[order], return_inverse=True)
-            product[found] += add_up(projected, passage[order], owner, len(found))
+            buckets = buckets[order]
+            first = np.diff(buckets.astype(np.int32), prepend=-1) != 0
+            found = buckets[first]
+            product[found] += add_up(projected, passage[order], np.cumsum(first) - 1, len(found))
         product *= weights[:, None]
         yield pa.record_batch({"block": np.arange(BLOCKS), "sums": [b.tobytes() for b in np.split(product, BLOCKS)]})
 
